@@ -73,13 +73,6 @@ def question_drop(spark: SparkSession, data_dir: str, name: str = "questions_ind
     return spark.createDataFrame([(name, present)], "name string, present boolean")
 
 
-def question_drop_twice(spark: SparkSession, data_dir: str, name: str = "questions_index"
-                        ) -> None:
-    """Dropping an already dropped collection fails unless asked to ignore it."""
-    question_drop(spark, data_dir, name)
-    docs.drop_collection(spark, f"{docs.DATABASE}.{name}")
-
-
 def question_match_filter(spark: SparkSession, data_dir: str,
                           keyword: str | None = "film 的 nicht") -> DataFrame:
     """Questions sharing a token with ``keyword``; ``None`` is the match-all form."""
