@@ -133,7 +133,7 @@ _BLANK = r"'^[\p{Z}\t\n\x{0B}\f\r\x{85}]*$'"
 
 _CHOSEN_VALUES = f"""
 p AS (SELECT entity, body, crawled_at FROM film_records
-      WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+      WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END),
 c AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY entity
                                                   ORDER BY crawled_at DESC, body DESC) = 1),
 a AS (SELECT entity, crawled_at, body, unnest(json_keys(body)) AS attribute,
@@ -190,7 +190,7 @@ UNION ALL SELECT 'edges', count(*) FROM edges
 
 _ALL_VALUES = """
 p AS (SELECT entity, body, crawled_at FROM film_records
-      WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+      WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END),
 a AS (SELECT entity, crawled_at, body, unnest(json_keys(body)) AS attribute,
              unnest(range(len(json_keys(body)))) AS attr_pos
       FROM p),
@@ -233,5 +233,5 @@ FROM last JOIN first USING (entity, attribute)
 ROOT_NODES_SQL = """
 SELECT 'Your-label' AS label, json_extract_string(body, '$.name') AS name
 FROM film_records
-WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_exists(body, '$.name')
+WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AND json_exists(body, '$.name')
 """
