@@ -78,6 +78,9 @@ SELECT m.key, m.member, m.score, k.expires_at FROM m JOIN k USING (key)
 WHERE {_AS_OF} < k.expires_at
 """
 
+LIVE_AT_LAST_WRITE_SQL = LIVE_LAST_GENERATION_SQL.replace(
+    _AS_OF, "(SELECT max(ts) FROM score_writes)")
+
 LIVE_MERGED_SETS_SQL = f"""
 WITH w AS (SELECT * FROM score_writes WHERE score IS NOT NULL AND ts <= {_AS_OF}),
 m AS (SELECT key, member, score FROM w
