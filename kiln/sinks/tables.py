@@ -4,17 +4,24 @@ catalog tables, and JSON Lines files.
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def _norm(p: str) -> str:
-    return p.rstrip("/").removeprefix("file:")
+    """The path part of a path or URI (scheme and host dropped, '/' trimmed)."""
+    return unquote(urlparse(p).path).rstrip("/") or "/"
 
 
 def reads_from(df: DataFrame, path: str) -> bool:
-    """True when any input file of ``df`` lies under ``path``."""
-    root = _norm(path) + "/"
-    return any(_norm(f).startswith(root) or _norm(f) == root[:-1] for f in df.inputFiles())
+    """True when any input file of ``df`` lies under ``path``.
+
+    Paths are compared without scheme and host, so a match may be refused
+    even across file systems; refusing is the safe side.
+    """
+    root = _norm(path)
+    return any(_norm(f) == root or _norm(f).startswith(root + "/") for f in df.inputFiles())
 
 
 def write_new(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",

@@ -22,10 +22,12 @@ def write_csv_dump(df: DataFrame, path: str) -> str:
 
     Quotes inside a field are doubled, fields with separators, quotes or
     newlines are quoted, NULL is an empty field and '' is a quoted empty
-    field.
+    field. Leading and trailing spaces are kept (Spark trims them by default
+    when writing).
     """
     (df.write.mode("errorifexists")
-     .options(header=True, escape='"', quote='"', encoding="UTF-8")
+     .options(header=True, escape='"', quote='"', encoding="UTF-8",
+              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
      .csv(path))
     return path
 
@@ -44,7 +46,8 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], *,
     return (spark.read.schema(schema)
             .options(header=True, escape='"', quote='"', multiLine=multiline,
                      mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT,
-                     nullValue=_NULL_MARKER, encoding="UTF-8", enforceSchema=True)
+                     nullValue=_NULL_MARKER, encoding="UTF-8", enforceSchema=True,
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
             .csv(path))
 
 
