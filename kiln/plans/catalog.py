@@ -12,7 +12,7 @@ import argparse
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import mutations as mut
@@ -230,9 +230,12 @@ def load_csv_tables(spark: SparkSession, dumps: dict[str, str], database: str,
         # Materialise the parse once; both outputs and the counts read it.
         raw = raw.checkpoint(eager=True)
         loaded, rejected = cast_by_position(raw, schema, _not_null(schema))
-        rejected.write.mode("append").parquet(f"{quarantine}/{name}")
-        loaded.write.insertInto(f"`{database}`.`{name}`")
-        rows.append((name, loaded.count(), rejected.count()))
+        n_rejected, n_loaded = Observation(f"rejected_{name}"), Observation(f"loaded_{name}")
+        rejected.observe(n_rejected, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(
+            f"{quarantine}/{name}")
+        loaded.observe(n_loaded, F.count(F.lit(1)).alias("n")).write.insertInto(
+            f"`{database}`.`{name}`")
+        rows.append((name, n_loaded.get["n"], n_rejected.get["n"]))
     return spark.createDataFrame(rows, "table string, loaded bigint, rejected bigint")
 
 
