@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.documents import row_to_document
 from kiln.operators import mutations as mut
 from kiln.operators import relational as rel
 from kiln.operators.batches import map_batches
@@ -118,6 +119,25 @@ def links_keyed_view(spark: SparkSession, data_dir: str, movie_id: int | None =
     return rel.distinct_by_key(kept, list(keys), [F.col(c) for c in others])
 
 
+def sql_query(spark: SparkSession, sql: str, args: dict | None = None, just_one: bool = False,
+              views: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Run caller SQL on Spark, with named parameters and optional views.
+
+    ``views`` are registered under their names first. ``just_one`` keeps at
+    most the first row the statement returns (order it to make that row
+    well defined).
+    """
+    for name, df in (views or {}).items():
+        df.createOrReplaceTempView(name)
+    out = spark.sql(sql, args=args or {})
+    return out.limit(1) if just_one else out
+
+
+def reflected_scan(spark: SparkSession, table: str) -> DataFrame:
+    """Open a catalog table without declaring its columns; duplicates are kept."""
+    return spark.table(table)
+
+
 def links_plain_view(spark: SparkSession, data_dir: str, movie_id: int) -> DataFrame:
     """The unkeyed read of the same filter: every matching row."""
     return read_table(spark, data_dir, "links").where(F.col("movieId") == movie_id)
@@ -148,8 +168,7 @@ def links_delete_where(spark: SparkSession, data_dir: str, target: str | None =
 def links_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each links row as a JSON document that keeps NULL fields."""
     links = read_table(spark, data_dir, "links")
-    doc = F.to_json(F.struct("movieId", "imdbId", "tmdbId"), {"ignoreNullFields": "false"})
-    return links.select("movieId", doc.alias("doc"))
+    return links.select("movieId", row_to_document(links.columns).alias("doc"))
 
 
 def movies_head_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
