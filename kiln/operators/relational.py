@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.text import split_literal
+from kiln.session import checkpoint_root
 
 # Bits of monotonically_increasing_id() that hold the row number within a
 # partition; the partition id sits above them.
@@ -121,10 +122,13 @@ def with_consecutive_index(df: DataFrame, order: Sequence[str], *,
     number), the per-partition row counts are turned into offsets on a table
     with one row per partition, and each row adds its partition's offset.
     The sorted rows are checkpointed first so both passes see the same
-    partitions, also when a task is retried.
+    partitions, also when a task is retried. The input position of each row
+    is the last sort key: identical rows are interchangeable, and without it
+    a large group of copies would share one range partition.
     """
-    ordered = order_columns(df, order)
-    numbered = (df.orderBy(*ordered)
+    checkpoint_root(df.sparkSession)
+    ordered = order_columns(df, order) + [F.col("_in")]
+    numbered = (df.withColumn("_in", F.monotonically_increasing_id()).orderBy(*ordered)
                 .withColumn("_mid", F.monotonically_increasing_id())
                 .withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
                 .withColumn("_local", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)))

@@ -19,7 +19,7 @@ from kiln.functions.documents import row_to_document
 from kiln.operators import mutations as mut
 from kiln.operators import relational as rel
 from kiln.operators.batches import map_batches
-from kiln.session import build_session, run_folder
+from kiln.session import build_session, checkpoint_root, run_folder
 from kiln.sinks.tables import copy_table, save_as_table, write_new
 from kiln.sources.connector import connector_scan, connector_write
 from kiln.sources.csv import cast_by_position, create_database, create_table, read_csv_text
@@ -239,6 +239,7 @@ def load_csv_tables(spark: SparkSession, dumps: dict[str, str], database: str,
     Returns one row per loaded table: table, loaded, rejected.
     """
     create = create or CATALOG_TABLES
+    checkpoint_root(spark)
     create_database(spark, database, location)
     for name, schema in create.items():
         create_table(spark, f"`{database}`.`{name}`", schema)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import graph as g
-from kiln.session import run_folder
+from kiln.session import checkpoint_root, run_folder
 from kiln.sinks.tables import read_json_lines, write_json_lines
 from kiln.sources.tables import GRAPH_EDGES, GRAPH_NODES, nullable, read_table
 
@@ -45,14 +45,25 @@ def film_entity_attributes(spark: SparkSession, data_dir: str, quarantine: str |
     return g.entity_attributes(parsed)
 
 
+def materialised_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen-record items written once to the checkpoint folder.
+
+    Node labels, node values and edges all read the items; without this the
+    records would be scanned, shuffled by entity and JSON-parsed once per
+    reader.
+    """
+    checkpoint_root(spark)
+    return chosen_items(_parsed(spark, data_dir)).checkpoint(eager=True)
+
+
 def film_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One node per distinct non-blank value of the chosen records, with its label."""
-    return g.graph_nodes(chosen_items(_parsed(spark, data_dir)))
+    return g.graph_nodes(materialised_items(spark, data_dir))
 
 
 def film_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed edges film → value with assertion counts, from films that are nodes."""
-    items = chosen_items(_parsed(spark, data_dir))
+    items = materialised_items(spark, data_dir)
     return g.graph_edges(items, g.graph_nodes(items))
 
 
@@ -70,12 +81,12 @@ def film_graph_build(spark: SparkSession, data_dir: str, target: str | None = No
     """
     target = target or run_folder(spark, "film_graph")
     parsed = _parsed(spark, data_dir, quarantine or f"{target}/_rejected")
-    items = chosen_items(parsed).persist()
+    checkpoint_root(spark)
+    items = chosen_items(parsed).checkpoint(eager=True)
     nodes = g.graph_nodes(items)
     nodes.write.mode("overwrite").parquet(f"{target}/nodes")
     written_nodes = spark.read.schema(nullable(GRAPH_NODES)).parquet(f"{target}/nodes")
     g.graph_edges(items, written_nodes).write.mode("overwrite").parquet(f"{target}/edges")
-    items.unpersist()
     written_edges = spark.read.schema(nullable(GRAPH_EDGES)).parquet(f"{target}/edges")
     return (written_nodes.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("nodes").alias("kind"), "rows")
             .unionByName(written_edges.agg(F.count(F.lit(1)).alias("rows"))
