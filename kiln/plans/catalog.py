@@ -138,9 +138,20 @@ def reflected_scan(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def links_plain_view(spark: SparkSession, data_dir: str, movie_id: int) -> DataFrame:
-    """The unkeyed read of the same filter: every matching row."""
-    return read_table(spark, data_dir, "links").where(F.col("movieId") == movie_id)
+def links_plain_view(spark: SparkSession, data_dir: str, movie_id: int | None = None
+                     ) -> DataFrame:
+    """The unkeyed read of the keyed view's filter: every matching row, repeats kept.
+
+    Without ``movie_id`` the smallest movieId of the table is used.
+    """
+    links = read_table(spark, data_dir, "links")
+    m = F.lit(movie_id) if movie_id is not None else links.select(F.min("movieId")).scalar()
+    return links.where(F.col("movieId") == m)
+
+
+def movies_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first movies row in movie order, or nothing for an empty table."""
+    return movies_head_rows(spark, data_dir, n=1)
 
 
 def links_update_where(spark: SparkSession, data_dir: str, target: str | None = None
@@ -190,20 +201,21 @@ def movies_connector_upsert(spark: SparkSession, data_dir: str, fmt: str = "parq
     """Upsert the movie change feed into movies by movieId, replacing whole rows.
 
     Both tables are read through the named connector format. Feed rows with
-    a NULL movieId are set aside; the rest are reduced to one row per key
-    (latest updated_at, then greatest title, then genres). The upserted
-    table is written to a new location through the same connector and read
-    back.
+    a NULL movieId are written to ``<target>_rejected``; the rest are reduced
+    to one row per key (latest updated_at, then greatest title, then
+    genres). The upserted table is written to a new location through the
+    same connector and read back.
     """
     base = data_dir.rstrip("/")
+    path = target or run_folder(spark, "movies_upserted")
     movies = connector_scan(spark, fmt, path=f"{base}/movies.parquet", schema=nullable(MOVIES))
     feed = connector_scan(spark, fmt, path=f"{base}/movie_updates.parquet")
-    usable, _rejected = mut.split_null_keys(feed, ["movieId"])
+    usable, rejected = mut.split_null_keys(feed, ["movieId"])
+    connector_write(rejected, fmt, path=f"{path}_rejected")
     winners = mut.latest_per_key(usable.select("movieId", "title", "genres", "updated_at"),
                                  ["movieId"],
                                  [F.col("updated_at"), F.col("title"), F.col("genres")])
     out = mut.upsert(movies, winners, ["movieId"], source_unique=True)
-    path = target or run_folder(spark, "movies_upserted")
     connector_write(out, fmt, path=path)
     return connector_scan(spark, fmt, path=path)
 
@@ -324,6 +336,16 @@ WHERE movieId = (SELECT min(movieId) FROM links)
 QUALIFY row_number() OVER (PARTITION BY movieId, imdbId ORDER BY tmdbId ASC NULLS FIRST) = 1
 """
 
+LINKS_OF_FIRST_MOVIE_SQL = """
+SELECT movieId, imdbId, tmdbId FROM links WHERE movieId = (SELECT min(movieId) FROM links)
+"""
+
+FIRST_MOVIE_SQL = """
+SELECT CAST(0 AS INT) AS pos, movieId, title, genres FROM movies
+ORDER BY movieId, title NULLS FIRST, genres NULLS FIRST
+LIMIT 1
+"""
+
 LINKS_IDS_SWAPPED_SQL = """
 SELECT movieId,
        CASE WHEN tmdbId > imdbId THEN tmdbId ELSE imdbId END AS imdbId,

@@ -108,13 +108,14 @@ def film_records_json_export(spark: SparkSession, data_dir: str, target: str | N
 
 
 def film_root_nodes_load(spark: SparkSession, data_dir: str, label: str = "Your-label",
-                         target: str | None = None, expand: g.Expander | None = None
-                         ) -> DataFrame:
+                         target: str | None = None,
+                         expand: g.Expander | None = g.attribute_name_elements) -> DataFrame:
     """One root node per processed record (label, name); logs the record count.
 
     Every row whose body is a JSON object with a ``name`` is processed,
-    recrawls and repeats included. With ``expand``, the caller's hook runs
-    on each processed record and its elements are written beside the nodes.
+    recrawls and repeats included. The caller's ``expand`` hook runs on each
+    processed record and its elements are written to ``<target>/elements``
+    (``None`` skips it).
     """
     target = target or run_folder(spark, "film_roots")
     parsed = _parsed(spark, data_dir)

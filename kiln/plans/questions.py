@@ -79,6 +79,11 @@ def question_match_filter(spark: SparkSession, data_dir: str,
     return search.match_filter(read_table(spark, data_dir, "questions"), FIELD, keyword)
 
 
+def question_match_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match-all form of the filter: every question row."""
+    return question_match_filter(spark, data_dir, None)
+
+
 def question_search_top5(spark: SparkSession, data_dir: str, keyword: str = "the nicht pour",
                          k: int = 5) -> DataFrame:
     """The ``k`` questions most relevant to ``keyword`` by BM25, ranked from 1."""
