@@ -46,6 +46,17 @@ def not_blank(c: Column | str) -> Column:
     return c.isNotNull() & ~c.rlike(BLANK_PATTERN)
 
 
+# Counts the same tokens without building them: each Han character, and
+# each maximal run of other letters and digits.
+TOKEN_COUNT_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
+
+
+def search_token_count(c: Column | str) -> Column:
+    """Number of search tokens of a text (0 for NULL), without building the array."""
+    return F.coalesce(F.regexp_count(F.lower(_col(c)), F.lit(TOKEN_COUNT_PATTERN)),
+                      F.lit(0)).cast("int")
+
+
 def search_tokens(c: Column | str) -> Column:
     """The search tokens of a text, in order, repeats kept; NULL gives []."""
     spaced = F.regexp_replace(F.lower(_col(c)), HAN_PATTERN, " $1 ")

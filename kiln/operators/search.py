@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.functions.text import search_tokens
+from kiln.functions.text import search_token_count, search_tokens
 
 K1 = 1.2
 B = 0.75
@@ -41,11 +41,17 @@ def keyword_tokens(spark: SparkSession, keyword: str) -> list[str]:
 
 
 def match_column(field: Column | str, terms: Sequence[str]) -> Column:
-    """True when the field shares at least one token with ``terms``."""
+    """True when the field shares at least one token with ``terms``.
+
+    Rows whose lowercased text contains no term as a substring are
+    rejected before any tokenizing.
+    """
     if not terms:
         return F.lit(False)
+    field = F.col(field) if isinstance(field, str) else field
     lit_terms = F.array(*[F.lit(t) for t in terms])
-    return F.coalesce(F.arrays_overlap(search_tokens(field), lit_terms), F.lit(False))
+    overlap = F.coalesce(F.arrays_overlap(search_tokens(field), lit_terms), F.lit(False))
+    return F.when(_may_hold(field, terms), overlap).otherwise(F.lit(False))
 
 
 def match_filter(df: DataFrame, field: str, keyword: str | None) -> DataFrame:
@@ -72,26 +78,42 @@ def _tf(tokens: Column, term: str) -> Column:
     return F.size(F.filter(tokens, lambda x: x == F.lit(term)))
 
 
+def _may_hold(field: Column, terms: Sequence[str]) -> Column:
+    """Cheap pre-test: a token of the text is always a substring of its
+    lowercased form, so rows failing this cannot hold any of ``terms``."""
+    low = F.lower(field)
+    test = F.lit(False)
+    for t in terms:
+        test = test | low.contains(F.lit(t))
+    return F.coalesce(test, F.lit(False))
+
+
 def bm25_scores(df: DataFrame, field: str, keyword: str, *, k1: float = K1,
                 b: float = B) -> DataFrame:
     """Every matching row with its BM25 ``score`` against ``keyword``.
 
     Each row is a document, repeats included. N and the average length
-    count only rows that have tokens.
+    count only rows that have tokens. Token arrays are only built for rows
+    whose text contains a query term as a substring; the corpus statistics
+    count tokens without building them.
     """
     spark = df.sparkSession
     terms = keyword_tokens(spark, keyword)
     if not terms:
         return df.withColumn("score", F.lit(None).cast("double")).limit(0)
-    toks = search_tokens(field)
-    with_toks = df.withColumn("_toks", toks).withColumn("_dl", F.size("_toks"))
+    text = F.col(field)
+    candidate = _may_hold(text, terms)
+    toks = search_tokens(text)
+    dl = search_token_count(text)
     # One row of corpus statistics: N, total length and each term's df.
-    aggs = [F.count_if(F.col("_dl") > 0).alias("n"),
-            F.sum(F.when(F.col("_dl") > 0, F.col("_dl"))).alias("len")]
-    aggs += [F.count_if(F.array_contains("_toks", t)).alias(f"df{i}") for i, t in enumerate(terms)]
-    stats = with_toks.agg(*aggs).first()
+    aggs = [F.count_if(dl > 0).alias("n"), F.sum(F.when(dl > 0, dl)).alias("len")]
+    aggs += [F.count_if(candidate & F.array_contains(toks, t)).alias(f"df{i}")
+             for i, t in enumerate(terms)]
+    stats = df.agg(*aggs).first()
     n = stats["n"] or 0
     avgdl = (stats["len"] or 0) / n if n else 1.0
+    with_toks = (df.where(candidate).withColumn("_toks", toks)
+                 .withColumn("_dl", F.size("_toks")))
     score = F.lit(0.0)
     matched = F.lit(False)
     for i, t in enumerate(terms):

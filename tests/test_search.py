@@ -87,3 +87,11 @@ def test_unwrap_hits_skips_envelopes_without_hits(spark):
     out = search.unwrap_hits(env, "envelope", nullable(QUESTIONS))
     assert out.columns == QUESTIONS.fieldNames()
     assert sorted((r["id"], r["question"]) for r in out.collect()) == [(1, "q1"), (2, None)]
+
+
+def test_token_count_equals_token_array_size(spark):
+    texts = ["Hello, 电影好看! Straße 42x", "", None, "abc漢def〇1", "İstanbul ÇAY", "a-b_c d", "  "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    from kiln.functions.text import search_token_count
+    rows = df.select(F.size(search_tokens("t")).alias("a"), search_token_count("t").alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in rows)
