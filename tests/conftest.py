@@ -5,16 +5,14 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from helpers import duck_views
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -65,45 +63,3 @@ def duck(sf_dir):
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="kiln-case-")
-
-
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in sorted(os.listdir(folder)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW \"{f[:-8]}\" AS SELECT * FROM read_parquet('{folder}/{f}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if hasattr(v, "tolist"):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def bag(rows) -> list[tuple]:
-    """Rows as a sorted list of normalised tuples (a comparable bag)."""
-    out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=repr)
-
-
-def assert_same_rows(df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """The DataFrame holds exactly the rows (and column names) of the SQL."""
-    res = con.execute(sql)
-    cols = [c[0] for c in res.description]
-    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
-    expected = bag(res.fetchall())
-    actual = bag(tuple(r) for r in df.collect())
-    assert len(actual) == len(expected)
-    assert actual == expected

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import bag
+from helpers import bag
 from kiln.operators import relational as rel
 from kiln.plans import addresses, catalog, film_graph, pages, scored_sets
 
