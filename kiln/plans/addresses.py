@@ -73,7 +73,7 @@ def cache_upsert(cache: DataFrame, updates: DataFrame) -> DataFrame:
     return en.cache_upsert(cache, updates)
 
 
-# ---- Reference SQL (DuckDB) over the same tables, for tests ---------------
+# ---- Expected rows as DuckDB SQL over the same tables, for tests ------
 
 PARSED_REPLIES_SQL = """
 WITH p AS (

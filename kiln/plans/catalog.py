@@ -293,7 +293,7 @@ if __name__ == "__main__":
     main()
 
 
-# ---- Reference SQL (DuckDB) over the same tables, for tests ---------------
+# ---- Expected rows as DuckDB SQL over the same tables, for tests ------
 
 GENRE_TOKEN_COUNTS_SQL = """
 SELECT genre, count(*) AS num

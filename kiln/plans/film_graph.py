@@ -138,7 +138,7 @@ def film_records_expand(spark: SparkSession, data_dir: str,
     return g.expand_records(read_table(spark, data_dir, "film_records"), expand)
 
 
-# ---- Reference SQL (DuckDB) over the same tables, for tests ---------------
+# ---- Expected rows as DuckDB SQL over the same tables, for tests ------
 
 # Unicode white space as RE2 spells it.
 _BLANK = r"'^[\p{Z}\t\n\x{0B}\f\r\x{85}]*$'"

@@ -115,7 +115,7 @@ def search_hits_unwrap(envelopes: DataFrame, column: str = "envelope") -> DataFr
     return search.unwrap_hits(envelopes, column, nullable(QUESTIONS))
 
 
-# ---- Reference SQL (DuckDB) over the same tables, for tests ---------------
+# ---- Expected rows as DuckDB SQL over the same tables, for tests ------
 
 _TOKENS = (r"regexp_extract_all(regexp_replace(lower({x}), '(\p{{Han}})', ' \1 ', 'g'), "
            r"'[\p{{L}}\p{{N}}]+')")

@@ -53,7 +53,7 @@ def scored_set_batch_write(spark: SparkSession, data_dir: str,
             .option("pathGlobFilter", "group-*.parquet").parquet(store))
 
 
-# ---- Reference SQL (DuckDB) over the same tables, for tests ---------------
+# ---- Expected rows as DuckDB SQL over the same tables, for tests ------
 
 _AS_OF = "TIMESTAMPTZ '2024-03-15 00:00:00+00'"
 
