@@ -82,8 +82,8 @@ LIVE_AT_LAST_WRITE_SQL = LIVE_LAST_GENERATION_SQL.replace(
     _AS_OF, "(SELECT max(ts) FROM score_writes)")
 
 LIVE_MERGED_SETS_SQL = f"""
-WITH w AS (SELECT * FROM score_writes WHERE score IS NOT NULL AND ts <= {_AS_OF}),
-m AS (SELECT key, member, score FROM w
+WITH w AS (SELECT * FROM score_writes WHERE ts <= {_AS_OF}),
+m AS (SELECT key, member, score FROM w WHERE score IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY key, member ORDER BY ts DESC, seq DESC) = 1),
 k AS (SELECT key, ts + to_seconds(ttl_seconds) AS expires_at FROM w
       QUALIFY row_number() OVER (PARTITION BY key ORDER BY ts DESC, seq DESC) = 1)

@@ -72,6 +72,13 @@ def test_expire_keys_ignores_generations(spark):
     assert {r["member"]: r["score"] for r in got.collect()} == {"a": 3.0, "b": 2.0, "c": 4.0}
 
 
+def test_expire_keys_lifetime_renewed_by_a_write_without_score(spark):
+    rows = EXAMPLE + [("k", "d", None, 35, 5, 100)]
+    got = ss.expire_keys(_writes(spark, rows), _at(50)).collect()
+    assert {r["member"] for r in got} == {"a", "b", "c"}
+    assert {r["expires_at"] for r in got} == {_at(135).replace(tzinfo=None)}
+
+
 def test_merge_takes_latest_score_and_keeps_member_spellings(spark):
     rows = [("k", "42", 1.0, 5, 1, 10), ("k", "042", 2.0, 1, 2, 10), ("k", "42", 3.0, 1, 3, 10),
             ("k", "42 ", None, 9, 4, 10)]
