@@ -46,15 +46,15 @@ def enrich_and_store(spark: SparkSession, requests: DataFrame, cache: DataFrame,
     set), ``archive`` (the full reply of each 'ok' address, once) and
     ``status_counts``. Returns (address, status, longitude, latitude).
     """
-    en.enrich(requests, cache, replies).write.mode("overwrite").parquet(f"{target}/resolved")
+    en.enrich(requests, cache, replies).write.mode("errorifexists").parquet(f"{target}/resolved")
     resolved = spark.read.parquet(f"{target}/resolved")
     ok = resolved.where(F.col("status") == en.STATUS_OK)
     en.cache_upsert(cache, ok.select("address", "longitude", "latitude")).write.mode(
-        "overwrite").parquet(f"{target}/cache")
-    ok.select("address", "credential", "response").write.mode("overwrite").parquet(
+        "errorifexists").parquet(f"{target}/cache")
+    ok.select("address", "credential", "response").write.mode("errorifexists").parquet(
         f"{target}/archive")
     counts = resolved.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
-    counts.write.mode("overwrite").parquet(f"{target}/status_counts")
+    counts.write.mode("errorifexists").parquet(f"{target}/status_counts")
     for row in spark.read.parquet(f"{target}/status_counts").collect():
         log.info("address status %s: %d", row["status"], row["n"])
     return resolved.select("address", "status", "longitude", "latitude")

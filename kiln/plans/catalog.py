@@ -20,7 +20,7 @@ from kiln.operators import mutations as mut
 from kiln.operators import relational as rel
 from kiln.operators.batches import map_batches
 from kiln.session import build_session, checkpoint_root, run_folder
-from kiln.sinks.tables import copy_table, save_as_table, write_new
+from kiln.sinks.tables import copy_table, replace_table, write_new
 from kiln.sources.connector import connector_scan, connector_write
 from kiln.sources.csv import cast_by_position, create_database, create_table, read_csv_text
 from kiln.sources.tables import LINKS, MOVIES, RATINGS, TAGS, nullable, read_table
@@ -38,15 +38,15 @@ def genre_counts_to_table(spark: SparkSession, data_dir: str, table: str = "genr
     """Count the genre tokens of links joined to movies and store them as a table.
 
     Links and movies are read with their declared schemas. The counts
-    replace the previous content of catalog table ``table`` (files at
-    ``location``, by default a fresh folder under the checkpoint folder);
-    the returned rows are read back from that table.
+    replace the previous content of catalog table ``table``: they are
+    written to a new folder under ``location`` (by default the checkpoint
+    folder) and the table is pointed at it. The returned rows are read back
+    from that table.
     """
     links = read_table(spark, data_dir, "links")
     movies = read_table(spark, data_dir, "movies")
     counts = genre_counts(links, movies)
-    path = location or run_folder(spark, table)
-    return save_as_table(counts, table, path, mode="overwrite")
+    return replace_table(counts, table, location or checkpoint_root(spark))
 
 
 def links_movies_sql_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +279,7 @@ def main(argv: list[str] | None = None) -> None:
     """
     ap = argparse.ArgumentParser(description=main.__doc__)
     ap.add_argument("--data", required=True, help="folder holding links.parquet and movies.parquet")
-    ap.add_argument("--location", help="where to store table genres")
+    ap.add_argument("--location", help="folder under which table genres stores its files")
     ap.add_argument("--master")
     args = ap.parse_args(argv)
     spark = build_session("genre-counts", master=args.master)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from kiln.operators import graph as g
 from kiln.session import checkpoint_root, run_folder
-from kiln.sinks.tables import read_json_lines, write_json_lines
-from kiln.sources.tables import GRAPH_EDGES, GRAPH_NODES, nullable, read_table
+from kiln.sinks.tables import read_json_lines, replace_table, write_json_lines
+from kiln.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 def _parsed(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     parsed, rejected = g.parse_records(read_table(spark, data_dir, "film_records"))
     if quarantine:
-        rejected.write.mode("overwrite").parquet(quarantine)
+        rejected.write.mode("errorifexists").parquet(quarantine)
     return parsed
 
 
@@ -73,24 +73,25 @@ def film_attribute_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def film_graph_build(spark: SparkSession, data_dir: str, target: str | None = None,
-                     quarantine: str | None = None) -> DataFrame:
-    """Write the node table, then the edge table, under ``target``.
-
-    A rerun with the same ``target`` replaces both tables. Returns
-    (kind, rows) counted from the tables as written.
+                     quarantine: str | None = None,
+                     tables: tuple[str, str] = ("film_graph_nodes", "film_graph_edges")
+                     ) -> DataFrame:
+    """Write the node table, then the edge table, as catalog tables ``tables``.
+
+    Each run writes new folders under ``target`` (default: the checkpoint
+    folder) and points the two tables at them, so a rerun replaces both
+    tables instead of adding to them. Edges are built against the node
+    table as written. Returns (kind, rows) counted from the two tables.
     """
-    target = target or run_folder(spark, "film_graph")
-    parsed = _parsed(spark, data_dir, quarantine or f"{target}/_rejected")
+    target = target or checkpoint_root(spark)
+    parsed = _parsed(spark, data_dir, quarantine or run_folder(spark, "film_rejected"))
     checkpoint_root(spark)
     items = chosen_items(parsed).checkpoint(eager=True)
-    nodes = g.graph_nodes(items)
-    nodes.write.mode("overwrite").parquet(f"{target}/nodes")
-    written_nodes = spark.read.schema(nullable(GRAPH_NODES)).parquet(f"{target}/nodes")
-    g.graph_edges(items, written_nodes).write.mode("overwrite").parquet(f"{target}/edges")
-    written_edges = spark.read.schema(nullable(GRAPH_EDGES)).parquet(f"{target}/edges")
-    return (written_nodes.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("nodes").alias("kind"), "rows")
-            .unionByName(written_edges.agg(F.count(F.lit(1)).alias("rows"))
-                         .select(F.lit("edges").alias("kind"), "rows")))
+    nodes = replace_table(g.graph_nodes(items), tables[0], target)
+    edges = replace_table(g.graph_edges(items, nodes), tables[1], target)
+    count = F.count(F.lit(1)).alias("rows")
+    return (nodes.agg(count).select(F.lit("nodes").alias("kind"), "rows")
+            .unionByName(edges.agg(count).select(F.lit("edges").alias("kind"), "rows")))
 
 
 def film_records_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,11 +125,11 @@ def film_root_nodes_load(spark: SparkSession, data_dir: str, label: str = "Your-
     roots = processed.select(F.lit(label).alias("label"),
                              F.try_variant_get(name, "$", "string").alias("name"))
     stats = Observation("film_root_nodes")
-    roots.observe(stats, F.count(F.lit(1)).alias("records")).write.mode("overwrite").parquet(
+    roots.observe(stats, F.count(F.lit(1)).alias("records")).write.mode("errorifexists").parquet(
         f"{target}/nodes")
     log.info("processed %d film records", stats.get["records"])
     if expand is not None:
-        g.expand_records(processed, expand).write.mode("overwrite").parquet(f"{target}/elements")
+        g.expand_records(processed, expand).write.mode("errorifexists").parquet(f"{target}/elements")
     return spark.read.parquet(f"{target}/nodes")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,16 +42,17 @@ def scored_set_batch_write(spark: SparkSession, data_dir: str,
     live store content read back.
     """
     store = store or run_folder(spark, "scored_store")
+    run_id = uuid.uuid4().hex[:12]
     writes = read_table(spark, data_dir, "score_writes")
-    ss.rejected_writes(writes).write.mode("overwrite").parquet(f"{store}/_rejects")
+    ss.rejected_writes(writes).write.mode("errorifexists").parquet(f"{store}/_rejects-{run_id}")
     state = ss.scored_set_snapshot(writes, as_of)
     tz = spark.conf.get("spark.sql.session.timeZone")
-    report = ss.write_in_key_groups(state, writer or ss.parquet_group_writer(store, tz))
-    report.write.mode("overwrite").parquet(f"{store}/_groups")
+    report = ss.write_in_key_groups(state, writer or ss.parquet_group_writer(store, tz, run_id))
+    report.write.mode("errorifexists").parquet(f"{store}/_groups-{run_id}")
     if writer is not None:
         return state
     return (spark.read.schema(nullable(SCORED_SET))
-            .option("pathGlobFilter", "group-*.parquet").parquet(store))
+            .option("pathGlobFilter", f"group-{run_id}-*.parquet").parquet(store))
 
 
 # ---- Expected rows as DuckDB SQL over the same tables, for tests ------

@@ -4,6 +4,7 @@ catalog tables, and JSON Lines files.
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,16 +43,23 @@ def copy_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return write_new(df, path, fmt=fmt, mode="errorifexists")
 
 
-def save_as_table(df: DataFrame, name: str, path: str, mode: str = "overwrite",
-                  fmt: str = "parquet") -> DataFrame:
-    """Store ``df`` as catalog table ``name`` with its files at ``path``.
+def replace_table(df: DataFrame, name: str, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Make catalog table ``name`` hold exactly ``df``; return it as read back.
 
-    Returns the table as read back from the catalog.
+    The rows go to a new folder under ``folder`` and the table is pointed at
+    it. An earlier definition of ``name`` is dropped only when it is an
+    external table, which drops the definition and leaves its files alone; a
+    managed table of that name is refused rather than deleted.
     """
-    if reads_from(df, path):
-        raise ValueError(f"refusing to write {path}: the plan reads from it")
-    df.write.format(fmt).mode(mode).option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    path = f"{folder.rstrip('/')}/{name.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
+    write_new(df, path, fmt=fmt)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"refusing to replace managed table {name}")
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    return spark.table(name)
 
 
 def write_json_lines(df: DataFrame, line_col: str, path: str) -> str:
