@@ -101,3 +101,24 @@ def test_group_writes_bound_keys_per_group_and_survive_retries(spark, scratch_di
     assert back.count() == 5000
     per_key = back.groupBy("key").count().where("count <> 2").count()
     assert per_key == 0
+
+
+def test_groups_keep_a_key_whole_across_arrow_batches(spark, scratch_dir):
+    rows = [(f"k{i:03d}", f"m{j}", 1.0, 0, i * 100 + j, 60) for i in range(40) for j in range(i % 7 + 1)]
+    state = ss.scored_set_snapshot(_writes(spark, rows), _at(1))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        report = ss.write_in_key_groups(state, ss.parquet_group_writer(f"{scratch_dir}/s", run_id="t"),
+                                        max_keys=5, num_partitions=2).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert all(r["keys"] <= 5 for r in report) and sum(r["keys"] for r in report) == 40
+    back = spark.read.option("pathGlobFilter", "group-t-*.parquet").parquet(f"{scratch_dir}/s")
+    from pyspark.sql import functions as F
+    per_key = back.withColumn("f", F.input_file_name()).groupBy("key").agg(
+        F.countDistinct("f").alias("files"), F.count(F.lit(1)).alias("n"))
+    assert per_key.where("files <> 1").count() == 0
+    assert sorted((r["key"], r["n"]) for r in per_key.collect()) == [
+        (f"k{i:03d}", i % 7 + 1) for i in range(40)]
