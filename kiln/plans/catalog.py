@@ -23,6 +23,7 @@ from kiln.session import build_session, checkpoint_root, run_folder
 from kiln.sinks.tables import copy_table, replace_table, write_new
 from kiln.sources.connector import connector_scan, connector_write
 from kiln.sources.csv import cast_by_position, create_database, create_table, read_csv_text
+from kiln.sources.jdbc import jdbc_table_scan
 from kiln.sources.tables import LINKS, MOVIES, RATINGS, TAGS, nullable, read_table
 
 MOVIE_ORDER = ["movieId", "title", "genres"]
@@ -230,6 +231,16 @@ def ratings_batched_scan(spark: SparkSession, data_dir: str, batch_size: int = 1
     return map_batches(read_table(spark, data_dir, "ratings"), fn, batch_size)
 
 
+def jdbc_batched_scan(spark: SparkSession, url: str, table: str, column: str,
+                      batch_size: int = 100, fn: Callable[[pd.DataFrame], object] | None = None,
+                      num_partitions: int = 8, fetchsize: int = 100) -> DataFrame:
+    """Read a JDBC table in parallel slices over ``column``, ``fetchsize`` rows per
+    round trip, and hand it to user code in batches of at most ``batch_size``."""
+    rows = jdbc_table_scan(spark, url, table, column=column, num_partitions=num_partitions,
+                           fetchsize=fetchsize)
+    return map_batches(rows, fn, batch_size)
+
+
 # ---- CSV loads -------------------------------------------------------------
 
 CATALOG_TABLES = {"links": LINKS, "tags": TAGS, "movies": MOVIES, "ratings": RATINGS}

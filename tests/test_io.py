@@ -90,3 +90,13 @@ def test_batches_are_bounded_and_cover_every_row(spark):
     assert sum(r["n"] for r in report) == 1234
     assert all(1 <= r["n"] <= 100 for r in report)
     assert len({r["batch_id"] for r in report}) == len(report)
+
+
+def test_jdbc_batched_scan_covers_the_table(spark):
+    from kiln.plans.catalog import jdbc_batched_scan
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    rows = [(u, m, 3.5, 100 + u) for u in range(30) for m in range(11)]
+    df = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint")
+    jdbc.stage_jdbc_table(df, url, "ratings")
+    report = jdbc_batched_scan(spark, url, "ratings", "userId", batch_size=25, num_partitions=4).collect()
+    assert sum(r["n"] for r in report) == len(rows) and all(1 <= r["n"] <= 25 for r in report)
