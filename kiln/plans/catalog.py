@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.documents import row_to_document
+from kiln.functions.text import split_literal
 from kiln.operators import mutations as mut
 from kiln.operators import relational as rel
 from kiln.operators.batches import map_batches
@@ -98,6 +99,48 @@ def rated_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.joined_token_counts(ratings, movies, "movieId", "genres")
 
 
+def rating_stats_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre token: how often it was rated, how many ratings had a value, their mean.
+
+    Over ratings joined to movies on movieId, with the token rules of the
+    genre counts. Ratings are first reduced to (count, valued count, sum)
+    per movieId, so a title holding a large share of all ratings is one row
+    per map task; each movie row then weights its tokens by those sums.
+    """
+    ratings = read_table(spark, data_dir, "ratings")
+    per_movie = (ratings.groupBy("movieId")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.count("rating").alias("_valued"),
+                      F.sum("rating").alias("_sum")))
+    movies = read_table(spark, data_dir, "movies").where(F.col("genres").isNotNull())
+    tokens = (per_movie.join(movies.select("movieId", "genres"), "movieId")
+              .select(F.explode(split_literal("genres", "|")).alias("genre"),
+                      "_n", "_valued", "_sum"))
+    out = tokens.groupBy("genre").agg(F.sum("_n").cast("long").alias("ratings"),
+                                      F.sum("_valued").cast("long").alias("valued"),
+                                      F.sum("_sum").alias("_total"))
+    return out.select("genre", "ratings", "valued",
+                      F.when(F.col("valued") > 0, F.col("_total") / F.col("valued"))
+                      .alias("mean_rating"))
+
+
+def links_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """movieIds that break the links → movies reference, with their row counts.
+
+    kind 'link_without_movie': links rows name a movieId that movies lacks;
+    kind 'movie_without_link': a movies movieId no links row names. Both
+    sides are first reduced to one row per movieId.
+    """
+    links = (read_table(spark, data_dir, "links").groupBy("movieId")
+             .agg(F.count(F.lit(1)).alias("n")))
+    movies = (read_table(spark, data_dir, "movies").groupBy("movieId")
+              .agg(F.count(F.lit(1)).alias("n")))
+    orphans = links.join(movies.select("movieId"), "movieId", "left_anti").select(
+        F.lit("link_without_movie").alias("kind"), "movieId", "n")
+    unlinked = movies.join(links.select("movieId"), "movieId", "left_anti").select(
+        F.lit("movie_without_link").alias("kind"), "movieId", "n")
+    return orphans.unionByName(unlinked)
+
+
 def ratings_latest_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rating per (userId, movieId): greatest timestamp, then greatest rating."""
     ratings = read_table(spark, data_dir, "ratings")
@@ -333,6 +376,22 @@ FROM (SELECT unnest(string_split(m.genres, '|')) AS genre
 GROUP BY genre
 """
 
+RATING_STATS_PER_GENRE_SQL = """
+SELECT genre, count(*) AS ratings, count(rating) AS valued, avg(rating) AS mean_rating
+FROM (SELECT unnest(string_split(m.genres, '|')) AS genre, r.rating
+      FROM ratings r JOIN movies m ON r.movieId = m.movieId
+      WHERE m.genres IS NOT NULL) t
+GROUP BY genre
+"""
+
+LINKS_INTEGRITY_SQL = """
+SELECT 'link_without_movie' AS kind, movieId, count(*) AS n FROM links
+WHERE movieId NOT IN (SELECT movieId FROM movies) GROUP BY movieId
+UNION ALL
+SELECT 'movie_without_link', movieId, count(*) FROM movies
+WHERE movieId NOT IN (SELECT movieId FROM links) GROUP BY movieId
+"""
+
 LATEST_RATING_PER_PAIR_SQL = """
 SELECT userId, movieId, rating, "timestamp"
 FROM ratings
