@@ -148,6 +148,19 @@ def graph_edges(items: DataFrame, nodes: DataFrame) -> DataFrame:
     return asserted_edges(items).join(nodes.select(F.col("id").alias("src")), "src", "left_semi")
 
 
+def node_degrees(edges: DataFrame) -> DataFrame:
+    """Per (node, edge type): distinct outgoing and incoming edges.
+
+    Columns ``id, rel, out_edges, in_edges``; a node appears with every edge
+    type it takes part in.
+    """
+    out = edges.groupBy(F.col("src").alias("id"), "rel").agg(F.count(F.lit(1)).alias("out_edges"))
+    inc = edges.groupBy(F.col("dst").alias("id"), "rel").agg(F.count(F.lit(1)).alias("in_edges"))
+    both = out.join(inc, ["id", "rel"], "full_outer")
+    return both.select("id", "rel", F.coalesce("out_edges", F.lit(0)).alias("out_edges"),
+                       F.coalesce("in_edges", F.lit(0)).alias("in_edges"))
+
+
 def attribute_values(items: DataFrame) -> DataFrame:
     """Distinct (attribute, value) over non-blank values, attribute renamed."""
     return (items.where(not_blank("value"))

@@ -123,6 +123,20 @@ def rating_stats_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
                       .alias("mean_rating"))
 
 
+def rating_histogram_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre token and rating value (NULL included), the number of ratings.
+
+    Ratings are reduced to one count per (movieId, rating) before the join,
+    so a heavily rated title costs a handful of rows.
+    """
+    per_movie = (read_table(spark, data_dir, "ratings").groupBy("movieId", "rating")
+                 .agg(F.count(F.lit(1)).alias("_n")))
+    movies = read_table(spark, data_dir, "movies").where(F.col("genres").isNotNull())
+    tokens = (per_movie.join(movies.select("movieId", "genres"), "movieId")
+              .select(F.explode(split_literal("genres", "|")).alias("genre"), "rating", "_n"))
+    return tokens.groupBy("genre", "rating").agg(F.sum("_n").cast("long").alias("n"))
+
+
 def links_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """movieIds that break the links → movies reference, with their row counts.
 
@@ -384,6 +398,14 @@ FROM (SELECT unnest(string_split(m.genres, '|')) AS genre, r.rating
 GROUP BY genre
 """
 
+RATING_HISTOGRAM_PER_GENRE_SQL = """
+SELECT genre, rating, count(*) AS n
+FROM (SELECT unnest(string_split(m.genres, '|')) AS genre, r.rating
+      FROM ratings r JOIN movies m ON r.movieId = m.movieId
+      WHERE m.genres IS NOT NULL) t
+GROUP BY genre, rating
+"""
+
 LINKS_INTEGRITY_SQL = """
 SELECT 'link_without_movie' AS kind, movieId, count(*) AS n FROM links
 WHERE movieId NOT IN (SELECT movieId FROM movies) GROUP BY movieId

@@ -67,6 +67,11 @@ def film_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.graph_edges(items, g.graph_nodes(items))
 
 
+def film_graph_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per graph node and edge type, its outgoing and incoming distinct edges."""
+    return g.node_degrees(film_graph_edges(spark, data_dir))
+
+
 def film_attribute_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-blank (renamed attribute, value) pairs of the chosen records."""
     return g.attribute_values(chosen_items(_parsed(spark, data_dir)))
@@ -195,6 +200,15 @@ WITH {_CHOSEN_VALUES}
 SELECT DISTINCT label AS attribute, value FROM nb
 """
 
+NODE_DEGREES_SQL = f"""
+WITH edges AS ({GRAPH_EDGES_SQL}),
+o AS (SELECT src AS id, rel, count(*) AS out_edges FROM edges GROUP BY src, rel),
+i AS (SELECT dst AS id, rel, count(*) AS in_edges FROM edges GROUP BY dst, rel)
+SELECT coalesce(o.id, i.id) AS id, coalesce(o.rel, i.rel) AS rel,
+       coalesce(o.out_edges, 0) AS out_edges, coalesce(i.in_edges, 0) AS in_edges
+FROM o FULL OUTER JOIN i ON o.id = i.id AND o.rel = i.rel
+"""
+
 GRAPH_TABLE_SIZES_SQL = f"""
 WITH nodes AS ({GRAPH_NODES_SQL}), edges AS ({GRAPH_EDGES_SQL})
 SELECT 'nodes' AS kind, count(*) AS rows FROM nodes
