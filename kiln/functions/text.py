@@ -7,9 +7,12 @@ code generation with no Python in the hot path.
 from __future__ import annotations
 
 import re
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A value is blank when it is empty or made only of Unicode white space
 # (White_Space property, which includes U+00A0 and U+3000). Plain `trim`
@@ -62,3 +65,17 @@ def search_tokens(c: Column | str) -> Column:
     spaced = F.regexp_replace(F.lower(_col(c)), HAN_PATTERN, " $1 ")
     return F.coalesce(F.regexp_extract_all(spaced, F.lit(TOKEN_PATTERN), 0),
                       F.array().cast("array<string>"))
+
+
+def fold_text(text: str | None) -> str | None:
+    """One spelling per tag: NFKC (composes decomposed accents, folds full-width
+    forms), case folding, and no leading or trailing Unicode white space."""
+    if text is None:
+        return None
+    return unicodedata.normalize("NFKC", text).casefold().strip()
+
+
+@F.pandas_udf(StringType())
+def folded(texts: pd.Series) -> pd.Series:
+    """:func:`fold_text` over Arrow batches (Spark has no Unicode normalisation)."""
+    return texts.map(fold_text, na_action="ignore")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.documents import row_to_document
-from kiln.functions.text import split_literal
+from kiln.functions.text import folded, split_literal
 from kiln.operators import mutations as mut
 from kiln.operators import relational as rel
 from kiln.operators.batches import map_batches
@@ -137,6 +137,19 @@ def rating_histogram_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.groupBy("genre", "rating").agg(F.sum("_n").cast("long").alias("n"))
 
 
+def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie and folded tag, how often it was applied.
+
+    Tags are folded to one spelling (see :func:`kiln.functions.text.fold_text`)
+    so case, width, composed/decomposed accents and surrounding spaces do not
+    split counts; NULL tags and tags that fold to '' are left out. The count is
+    a partial aggregation, so a very popular movie is reduced per map task.
+    """
+    tags = read_table(spark, data_dir, "tags").select("movieId", folded("tag").alias("tag"))
+    return (tags.where(F.col("tag").isNotNull() & (F.col("tag") != ""))
+            .groupBy("movieId", "tag").agg(F.count(F.lit(1)).alias("n")))
+
+
 def links_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """movieIds that break the links → movies reference, with their row counts.
 

@@ -85,3 +85,25 @@ def test_token_count_plan_stays_in_the_jvm_with_partial_aggregation(spark, sf_di
     plan = rated_genre_counts(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("HashAggregate") >= 4  # partial and final, before and after the join
+
+
+def test_tag_counts_fold_spellings_like_a_direct_count(spark, sf_dir):
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    from kiln.functions.text import fold_text
+    from kiln.plans.catalog import tag_counts
+    table = pq.read_table(f"{sf_dir}/tags.parquet", columns=["movieId", "tag"]).to_pylist()
+    want = Counter((r["movieId"], fold_text(r["tag"])) for r in table
+                   if r["tag"] is not None and fold_text(r["tag"]) != "")
+    got = {(r["movieId"], r["tag"]): r["n"] for r in tag_counts(spark, sf_dir).collect()}
+    assert got == dict(want)
+
+
+def test_fold_text_cases():
+    from kiln.functions.text import fold_text
+    # Made-up spellings of one tag: full-width, decomposed accent, no-break space.
+    assert fold_text("ＳＣＩ-ＦＩ") == fold_text(" sci-fi\u00a0") == "sci-fi"
+    assert fold_text("Cafe\u0301") == fold_text("CAFÉ") == "café"
+    assert fold_text(None) is None and fold_text("\u3000") == ""
