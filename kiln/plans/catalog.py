@@ -68,7 +68,7 @@ def links_movies_sql_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def links_movies_expr_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same join written with a column condition."""
+    """Equi-join of links and movies on a column condition, keeping both movieId columns."""
     return rel.join_keep_keys(read_table(spark, data_dir, "links"),
                               read_table(spark, data_dir, "movies"), "movieId")
 
