@@ -1,0 +1 @@
+"""DataFrame → DataFrame building blocks, one module per domain."""

@@ -1,0 +1 @@
+"""The jobs: functions of (spark, data folder) that return DataFrames."""

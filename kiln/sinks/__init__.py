@@ -1,0 +1 @@
+"""Writers: new-location writes, copies, replaced catalog tables, JSON Lines."""

@@ -1,0 +1 @@
+"""Continuous jobs on Structured Streaming and their replay-safe state."""
