@@ -42,3 +42,52 @@ def test_token_counts_equal_a_direct_count(spark, rows):
     df = spark.createDataFrame([(g,) for g in rows], "genres string")
     want = Counter(tok for g in rows if g is not None for tok in g.split("|"))
     assert dict(rel.token_counts(df, "genres").collect()) == dict(want)
+
+
+small_ints = st.one_of(st.none(), st.integers(min_value=0, max_value=6))
+link_rows = st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5), small_ints), max_size=25)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=link_rows)
+def test_delete_partitions_and_update_keeps_count(spark, rows):
+    from kiln.operators import mutations as mut
+    df = spark.createDataFrame(rows, "movieId bigint, imdbId bigint, tmdbId bigint")
+    kept = [tuple(r) for r in mut.delete_where(df, "tmdbId < imdbId").collect()]
+    gone = [tuple(r) for r in mut.deleted_rows(df, "tmdbId < imdbId").collect()]
+    assert sorted(kept + gone, key=repr) == sorted(rows, key=repr)
+    assert all(t is None or not (t < i) for _, i, t in kept)
+    updated = mut.update_where(df, {"imdbId": "tmdbId", "tmdbId": "imdbId"}, "tmdbId > imdbId")
+    want = [(m, t, i) if t is not None and t > i else (m, i, t) for m, i, t in rows]
+    assert sorted((tuple(r) for r in updated.collect()), key=repr) == sorted(want, key=repr)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(target=link_rows, source=link_rows)
+def test_upsert_is_idempotent_and_matches_a_dict_model(spark, target, source):
+    from pyspark.sql import functions as F
+
+    from kiln.operators import mutations as mut
+    schema = "movieId bigint, imdbId bigint, tmdbId bigint"
+    t, s = spark.createDataFrame(target, schema), spark.createDataFrame(source, schema)
+    order = [F.col("imdbId"), F.col("tmdbId")]
+    once = mut.upsert(t, s, ["movieId"], order=order)
+    twice = mut.upsert(once, s, ["movieId"], order=order)
+    a = sorted((tuple(r) for r in once.collect()), key=repr)
+    assert a == sorted((tuple(r) for r in twice.collect()), key=repr)
+    best = {}
+    for m, i, tm in source:
+        key = (i, (tm is not None, tm if tm is not None else 0))
+        if m not in best or key > best[m][0]:
+            best[m] = (key, (m, i, tm))
+    want = [r for r in target if r[0] not in best] + [v[1] for v in best.values()]
+    assert a == sorted(want, key=repr)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=link_rows, n=st.integers(0, 30))
+def test_head_rows_equal_a_sorted_prefix(spark, rows, n):
+    df = spark.createDataFrame(rows, "movieId bigint, imdbId bigint, tmdbId bigint")
+    got = [tuple(r)[1:] for r in rel.head_rows(df, n, ["movieId", "imdbId", "tmdbId"]).collect()]
+    key = lambda r: tuple((x is not None, x if x is not None else 0) for x in r)
+    assert got == sorted(rows, key=key)[:n]
