@@ -55,6 +55,7 @@ def test_blank_values_include_no_break_and_ideographic_spaces(spark):
 
 
 def test_entity_attributes_keep_order_and_tell_lists_from_strings(spark):
+    # The three bodies that are not JSON objects are made up for the test.
     parsed, rejected = g.parse_records(_records(spark, invalid=['{"name": "cut', "[1, 2]", '"s"']))
     rows = [tuple(r) for r in g.entity_attributes(parsed, ["entity"])
             .where(F.col("entity") == "M1").orderBy("attr_pos", "item_pos").collect()]

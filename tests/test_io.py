@@ -28,6 +28,7 @@ def test_csv_round_trip_keeps_null_and_empty_apart(spark, scratch_dir):
 
 def test_csv_rejects_bad_casts_empty_keys_and_short_lines(spark, scratch_dir):
     path = f"{scratch_dir}/bad.csv"
+    # Made-up lines with a bad number, an empty key and a short row.
     with open(path, "w", encoding="utf-8") as f:
         f.write("a,b,c,d\n1,2,ok,3\nx,2,bad cast,3\n,2,empty key,3\n5,6\n7,8,\"\",\n")
     raw = read_csv_text(spark, path, TAGS.fieldNames())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kiln.functions.text import search_tokens
 from kiln.operators import search
 
+# Made-up documents.
 DOCS = [(1, "Red fox"), (2, "red red fox"), (3, "blue whale"), (4, None)]
 
 
