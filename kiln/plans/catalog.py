@@ -322,14 +322,16 @@ def _not_null(schema) -> list[str]:
 
 def load_csv_tables(spark: SparkSession, dumps: dict[str, str], database: str,
                     quarantine: str, create: dict | None = None,
-                    location: str | None = None) -> DataFrame:
+                    location: str | None = None, multiline: bool = True) -> DataFrame:
     """Create tables if absent and append headed CSV dumps to them by position.
 
     ``dumps`` maps a table name to a CSV path. Each field is cast to the
     declared type of the column at its position; rows that fail a cast, leave
     a NOT NULL field empty or have the wrong field count are written with
     their raw text to ``quarantine/<table>`` instead of being loaded.
-    Returns one row per loaded table: table, loaded, rejected.
+    Returns one row per loaded table: table, loaded, rejected. Dumps known
+    to hold no quoted newlines can pass ``multiline=False``, which lets Spark
+    split large files across tasks.
     """
     create = create or CATALOG_TABLES
     checkpoint_root(spark)
@@ -339,7 +341,7 @@ def load_csv_tables(spark: SparkSession, dumps: dict[str, str], database: str,
     rows = []
     for name, path in dumps.items():
         schema = create[name]
-        raw = read_csv_text(spark, path, [f.name for f in schema.fields])
+        raw = read_csv_text(spark, path, [f.name for f in schema.fields], multiline=multiline)
         # Materialise the parse once; both outputs and the counts read it.
         raw = raw.checkpoint(eager=True)
         loaded, rejected = cast_by_position(raw, schema, _not_null(schema))
