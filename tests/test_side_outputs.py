@@ -3,6 +3,9 @@ quarantines and reports."""
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from kiln.plans import addresses, catalog, film_graph, pages, scored_sets
@@ -28,8 +31,7 @@ def test_enrichment_caches_archives_and_counts(spark, sf_dir, scratch_dir):
 def test_store_writes_reject_writes_without_score(spark, sf_dir, scratch_dir):
     store = f"{scratch_dir}/store"
     scored_sets.scored_set_batch_write(spark, sf_dir, store=store).count()
-    rejects = spark.read.option("recursiveFileLookup", "true").parquet(
-        *[f"{store}/{p.name}" for p in __import__("pathlib").Path(store).glob("_rejects-*")])
+    rejects = spark.read.parquet(*[str(p) for p in Path(store).glob("_rejects-*")])
     nulls = read_table(spark, sf_dir, "score_writes").where(F.col("score").isNull())
     assert rejects.count() == nulls.count() > 0
 
@@ -51,7 +53,6 @@ def test_film_records_quarantine_bodies_that_are_not_objects(spark, sf_dir, scra
 
 
 def test_page_records_write_missing_report_and_json_lines(spark, sf_dir, scratch_dir):
-    import json
     target = f"{scratch_dir}/pages"
     records = pages.film_pages_to_records(spark, sf_dir, target=target)
     missing = spark.read.parquet(f"{target}/missing")
