@@ -19,10 +19,16 @@ def scored_set_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.scored_set_merge(read_table(spark, data_dir, "score_writes"))
 
 
-def scored_set_snapshot(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
-                        ) -> DataFrame:
-    """Live scored sets at ``as_of``: each write renews its key, expiry resets the set."""
-    return ss.scored_set_snapshot(read_table(spark, data_dir, "score_writes"), as_of)
+def scored_set_snapshot(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                        bucket_seconds: int = ss.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Live scored sets at ``as_of``: each write renews its key, expiry resets the set.
+
+    ``bucket_seconds`` bounds the ordering work per task (see
+    :func:`kiln.operators.scored_sets.generation_starts`); it does not change
+    the result.
+    """
+    return ss.scored_set_snapshot(read_table(spark, data_dir, "score_writes"), as_of,
+                                  bucket_seconds)
 
 
 def expire_keys(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
@@ -33,7 +39,8 @@ def expire_keys(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT
 
 def scored_set_batch_write(spark: SparkSession, data_dir: str,
                            as_of: dt.datetime = DEFAULT_AS_OF, store: str | None = None,
-                           writer: ss.GroupWriter | None = None) -> DataFrame:
+                           writer: ss.GroupWriter | None = None,
+                           bucket_seconds: int = ss.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Apply the write log to a keyed store in groups of at most 1,000 keys.
 
     Writes without a score go to ``<store>/_rejects``. Each key's members
@@ -45,7 +52,7 @@ def scored_set_batch_write(spark: SparkSession, data_dir: str,
     run_id = uuid.uuid4().hex[:12]
     writes = read_table(spark, data_dir, "score_writes")
     ss.rejected_writes(writes).write.mode("errorifexists").parquet(f"{store}/_rejects-{run_id}")
-    state = ss.scored_set_snapshot(writes, as_of)
+    state = ss.scored_set_snapshot(writes, as_of, bucket_seconds)
     tz = spark.conf.get("spark.sql.session.timeZone")
     report = ss.write_in_key_groups(state, writer or ss.parquet_group_writer(store, tz, run_id))
     report.write.mode("errorifexists").parquet(f"{store}/_groups-{run_id}")
