@@ -43,15 +43,19 @@ def joined_token_counts(facts: DataFrame, dims: DataFrame, key: str, column: str
     """Token counts of ``dims[column]`` over the inner join facts ⋈ dims on ``key``.
 
     Each (fact row, dim row) pair with equal keys is one joined row, so
-    repeats on either side multiply. Instead of shuffling the fact table by a
+    repeats on either side multiply. Instead of shuffling either table by a
     possibly very skewed key, the facts are first reduced to one count per
-    key (partial aggregation absorbs hot keys), then joined to the dimension
-    rows and the tokens weighted by that count. The result is identical to
-    counting over the raw join.
+    key and the dimension rows to one count per (key, value); partial
+    aggregation absorbs hot keys on both sides. The reduced sides are joined
+    and the tokens weighted by the product of the two counts. The result is
+    identical to counting over the raw join.
     """
     per_key = (facts.where(F.col(key).isNotNull())
-               .groupBy(key).agg(F.count(F.lit(1)).alias("_pairs")))
-    joined = per_key.join(dims.select(key, column), key, "inner")
+               .groupBy(key).agg(F.count(F.lit(1)).alias("_facts")))
+    per_value = (dims.where(F.col(key).isNotNull() & F.col(column).isNotNull())
+                 .groupBy(key, column).agg(F.count(F.lit(1)).alias("_dims")))
+    joined = (per_key.join(per_value, key, "inner")
+              .select(column, (F.col("_facts") * F.col("_dims")).alias("_pairs")))
     return token_counts(joined, column, sep, weight="_pairs", **names)
 
 

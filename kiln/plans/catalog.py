@@ -99,22 +99,32 @@ def rated_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.joined_token_counts(ratings, movies, "movieId", "genres")
 
 
+def _movie_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(movieId, genres, _dims): how many movie rows carry each keyed genre list."""
+    return (read_table(spark, data_dir, "movies")
+            .where(F.col("movieId").isNotNull() & F.col("genres").isNotNull())
+            .groupBy("movieId", "genres").agg(F.count(F.lit(1)).alias("_dims")))
+
+
 def rating_stats_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre token: how often it was rated, how many ratings had a value, their mean.
 
     Over ratings joined to movies on movieId, with the token rules of the
     genre counts. Ratings are first reduced to (count, valued count, sum)
-    per movieId, so a title holding a large share of all ratings is one row
-    per map task; each movie row then weights its tokens by those sums.
+    per movieId and movies to one count per (movieId, genres), so a title
+    holding a large share of either table is one row per map task; each
+    joined row then weights its tokens by those sums times its movie count.
     """
     ratings = read_table(spark, data_dir, "ratings")
     per_movie = (ratings.groupBy("movieId")
                  .agg(F.count(F.lit(1)).alias("_n"), F.count("rating").alias("_valued"),
                       F.sum("rating").alias("_sum")))
-    movies = read_table(spark, data_dir, "movies").where(F.col("genres").isNotNull())
-    tokens = (per_movie.join(movies.select("movieId", "genres"), "movieId")
+    movies = _movie_genre_rows(spark, data_dir)
+    m = F.col("_dims")
+    tokens = (per_movie.join(movies, "movieId")
               .select(F.explode(split_literal("genres", "|")).alias("genre"),
-                      "_n", "_valued", "_sum"))
+                      (F.col("_n") * m).alias("_n"), (F.col("_valued") * m).alias("_valued"),
+                      (F.col("_sum") * m).alias("_sum")))
     out = tokens.groupBy("genre").agg(F.sum("_n").cast("long").alias("ratings"),
                                       F.sum("_valued").cast("long").alias("valued"),
                                       F.sum("_sum").alias("_total"))
@@ -126,14 +136,16 @@ def rating_stats_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_histogram_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre token and rating value (NULL included), the number of ratings.
 
-    Ratings are reduced to one count per (movieId, rating) before the join,
-    so a heavily rated title costs a handful of rows.
+    Ratings are reduced to one count per (movieId, rating) and movies to one
+    count per (movieId, genres) before the join, so a heavily rated or
+    heavily repeated title costs a handful of rows.
     """
     per_movie = (read_table(spark, data_dir, "ratings").groupBy("movieId", "rating")
                  .agg(F.count(F.lit(1)).alias("_n")))
-    movies = read_table(spark, data_dir, "movies").where(F.col("genres").isNotNull())
-    tokens = (per_movie.join(movies.select("movieId", "genres"), "movieId")
-              .select(F.explode(split_literal("genres", "|")).alias("genre"), "rating", "_n"))
+    movies = _movie_genre_rows(spark, data_dir)
+    tokens = (per_movie.join(movies, "movieId")
+              .select(F.explode(split_literal("genres", "|")).alias("genre"), "rating",
+                      (F.col("_n") * F.col("_dims")).alias("_n")))
     return tokens.groupBy("genre", "rating").agg(F.sum("_n").cast("long").alias("n"))
 
 

@@ -47,6 +47,22 @@ def test_joined_counts_equal_raw_join_counts(spark):
         rel.joined_token_counts(facts, movies, "movieId", "genres").collect())
 
 
+def test_joined_counts_with_hot_key_on_both_sides(spark):
+    # Brute force: explode over the raw join. Key 1 holds about a third of
+    # the dimension rows (with differing and NULL genre lists) and of the facts.
+    movies = spark.createDataFrame(
+        [(i, f"g{i % 4}") for i in range(40)]
+        + [(1, "hot|x")] * 15 + [(1, "hot")] * 4 + [(1, None), (None, "orphan")],
+        "movieId bigint, genres string")
+    facts = spark.createDataFrame([(i % 40,) for i in range(120)] + [(1,)] * 60 + [(None,)],
+                                  "movieId bigint")
+    raw = (facts.join(movies, "movieId").where(F.col("genres").isNotNull())
+           .select(F.explode(F.split("genres", r"\|", -1)).alias("genre"))
+           .groupBy("genre").count())
+    assert sorted(raw.collect()) == sorted(
+        rel.joined_token_counts(facts, movies, "movieId", "genres").collect())
+
+
 def test_join_keep_keys_exposes_both_keys(spark):
     left = spark.createDataFrame([(1, 10), (1, 11), (2, 20), (None, 30)], "k bigint, a bigint")
     right = spark.createDataFrame([(1, "x"), (3, "y"), (None, "z")], "k bigint, b string")
