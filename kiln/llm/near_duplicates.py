@@ -34,9 +34,9 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered up to a fixed number."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(self) < _CACHED_WORDS:
+            self[word] = value
         return value
 
 

@@ -43,16 +43,15 @@ class Pieces:
         self.known: dict[str, bytes] = {}
 
     def encode(self, pieces: list[str]) -> list[bytes]:
-        distinct = set(pieces)
-        new = distinct.difference(self.known)
-        if len(self.known) + len(new) > _CACHED_PIECES:
-            self.known.clear()
-            new = distinct
-        if new:
-            order = list(new)
-            found = self.tokenizer.encode_batch_fast([self.lead + p for p in order], add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, "<i4").tobytes()) for p, e in zip(order, found, strict=True))
-        return list(map(self.known.__getitem__, pieces))
+        new = list(set(pieces).difference(self.known))
+        if not new:
+            return list(map(self.known.__getitem__, pieces))
+        encoded = self.tokenizer.encode_batch_fast([self.lead + p for p in new], add_special_tokens=False)
+        found = {p: np.array(e.ids, "<i4").tobytes() for p, e in zip(new, encoded, strict=True)}
+        if len(self.known) < _CACHED_PIECES:  # common pieces come early, so what is known stays
+            self.known.update(found)
+        get = self.known.get
+        return [get(p) or found[p] for p in pieces]
 
 
 @lru_cache(maxsize=2)

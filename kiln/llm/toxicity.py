@@ -71,11 +71,10 @@ class Gains(dict):
         return zstd.ZstdCompressor(compression_params=options, dict_data=made)
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
         toxic, ordinary = (len(c.compress(LEAD + b" " + word + b" ")) for c in self.by)
-        value = self[word] = ordinary - toxic
-        return value
+        if len(self) < _CACHED_WORDS:
+            self[word] = ordinary - toxic
+        return ordinary - toxic
 
     def features(self, text: bytes) -> list[float]:
         words = _words(text)
