@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kiln.llm.texts import ASCII_LOWER, crc_of_id, id_and_text, stored
+from kiln.llm.texts import ASCII_LOWER, crc_of_id, id_and_text, slices, stored
 
 #: Stands for the end of a text; no word contains white space.
 END = b"\n"
@@ -148,7 +148,7 @@ def _trained_round(texts: DataFrame, model: Model, rate: float) -> None:
         start = shared.value
         own = Model(start.ranks, start.counts, start.total, start.distinct)
         own.classes, own.members = start.classes.copy(), start.members.copy()
-        for batch in batches:
+        for batch in slices(batches):
             ranks, begins, _ = own.read(batch.column(1).to_pylist())
             if len(ranks):
                 own.run(ranks, begins, rate)
@@ -202,10 +202,8 @@ def language_scores(docs: DataFrame, training: Column | None = None, id_col: str
         rare, own = len(model.counts), np.append(np.log10(model.counts + 0.5), 0.0)
         base_norm = np.log10(model.total + 0.5 * (model.distinct + 1))
         rest_norm = np.log10(model.rest)
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch.column(0).to_pylist()
-            if not ids:
-                continue
             ranks, starts, words = model.read(batch.column(1).to_pylist())
             base = own[ranks] - base_norm
             score = model.run(ranks, starts) / np.log(10) + np.where(ranks >= model.head, own[ranks] - rest_norm, 0.0)

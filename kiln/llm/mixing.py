@@ -31,9 +31,9 @@ def domain_words(labelled: DataFrame, text_col: str = "text", domain_col: str =
     used, chosen by hash. Counts are divided by the domain's size, so a large
     domain does not win a word by size alone.
     """
-    sample = (labelled.where(F.col(domain_col).isNotNull())
-              .select(F.col(domain_col).cast("string").alias("domain"), F.col(text_col).alias("text"))
-              .orderBy(F.xxhash64("text")).limit(limit))
+    sample = stored(labelled.where(F.col(domain_col).isNotNull())
+                    .select(F.col(domain_col).cast("string").alias("domain"), F.col(text_col).alias("text"))
+                    .orderBy(F.xxhash64("text")).limit(limit), "labelled-sample")
     counts = (sample.select("domain", F.explode(_words(sample, "text")).alias("word")).where("word <> ''")
               .groupBy("word").pivot("domain").count().na.fill(0))
     domains = counts.columns[1:]

@@ -77,10 +77,15 @@ def store_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.stored_tokens(_table(spark, data_dir, "documents"), tokenizer_file())
 
 
-def labelled_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled documents of good quality, whose language is taken as known."""
+def labelled_languages(spark: SparkSession, data_dir: str, limit: int = 20_000) -> DataFrame:
+    """Labelled documents of good quality, whose language is taken as known.
+
+    At most ``limit`` ids, chosen by hash: few enough to broadcast, so the texts stay where they are.
+    """
     good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    return _table(spark, data_dir, "documents").select("doc_id", "text", "lang").join(good, "doc_id", "left_semi")
+    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
 def mix_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,23 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches of (id, text) so that a slice holds about ``size`` bytes of text.
+
+    A batch has a fixed number of rows, however long they are; work that
+    needs many times the memory of its text takes slices instead.
+    """
+    for batch in batches:
+        start = held = 0
+        for i, text in enumerate(batch.column(1)):
+            held += text.as_buffer().size
+            if held >= size:
+                yield batch.slice(start, i + 1 - start)
+                start, held = i + 1, 0
+        if start < batch.num_rows:
+            yield batch.slice(start)
+
+
 def crc_of_id(id_col: str | Column) -> Column:
     """crc32 of an id written as text, the key that splits rows into folds."""
     return F.crc32(F.col(id_col).cast("string") if isinstance(id_col, str) else id_col.cast("string"))
