@@ -8,6 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_object(text: Column | str) -> Column:
+    """The text as ``map<string,variant>`` when it is exactly one JSON object, else NULL.
+
+    Reading a bare text accepts whatever follows the first value. As the only
+    item of a list, anything after the object breaks the list or adds an item.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,variant>>", _STRICT_JSON)
+    return F.when(F.size(items) == 1, F.get(items, 0))
+
+
 def row_to_document(columns: Sequence[str]) -> Column:
     """A JSON object of the named columns, in order, NULL fields kept as null."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})

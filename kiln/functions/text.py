@@ -19,10 +19,9 @@ from pyspark.sql.types import StringType
 # and the ASCII `\s` miss those two.
 BLANK_PATTERN = r"(?U)^\s*$"
 
-# Search tokens: lowercase, every Han character on its own, then maximal
-# runs of Unicode letters and digits.
-HAN_PATTERN = r"(\p{IsHan})"
-TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+# Search tokens, in lower case: each Han character on its own (radicals and
+# numerals included), and each maximal run of other letters and digits.
+TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,21 +48,15 @@ def not_blank(c: Column | str) -> Column:
     return c.isNotNull() & ~c.rlike(BLANK_PATTERN)
 
 
-# Counts the same tokens without building them: each Han character, and
-# each maximal run of other letters and digits.
-TOKEN_COUNT_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
-
-
 def search_token_count(c: Column | str) -> Column:
     """Number of search tokens of a text (0 for NULL), without building the array."""
-    return F.coalesce(F.regexp_count(F.lower(_col(c)), F.lit(TOKEN_COUNT_PATTERN)),
+    return F.coalesce(F.regexp_count(F.lower(_col(c)), F.lit(TOKEN_PATTERN)),
                       F.lit(0)).cast("int")
 
 
 def search_tokens(c: Column | str) -> Column:
     """The search tokens of a text, in order, repeats kept; NULL gives []."""
-    spaced = F.regexp_replace(F.lower(_col(c)), HAN_PATTERN, " $1 ")
-    return F.coalesce(F.regexp_extract_all(spaced, F.lit(TOKEN_PATTERN), 0),
+    return F.coalesce(F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN_PATTERN), 0),
                       F.array().cast("array<string>"))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from kiln.functions.documents import json_object
 from kiln.functions.text import not_blank
 
 # Attribute names the graph stores under other labels: the record's title,
@@ -43,7 +44,7 @@ def parse_records(df: DataFrame, body: str = "body") -> tuple[DataFrame, DataFra
     ``map<string, variant>``. Rejected rows (cut-off text, arrays, scalars)
     keep their original columns for quarantine.
     """
-    parsed = df.withColumn("_attrs", F.from_json(F.col(body), "map<string,variant>"))
+    parsed = df.withColumn("_attrs", json_object(body))
     return parsed.where(F.col("_attrs").isNotNull()), \
         parsed.where(F.col("_attrs").isNull()).drop("_attrs")
 

@@ -75,12 +75,12 @@ def join_keep_keys(left: DataFrame, right: DataFrame, key: str,
     return l.join(r, cond, "inner").select(*keep)
 
 
-def join_using(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join on a shared column name, exposing each side's key."""
-    return (left.join(right, on=key)
-            .select(left[key].alias(f"a_{key}"), right[key].alias(f"b_{key}"),
-                    *[left[c] for c in left.columns if c != key],
-                    *[right[c] for c in right.columns if c != key]))
+def join_using(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Inner join on shared column names, exposing each side's keys."""
+    keys = [key] if isinstance(key, str) else list(key)
+    own = [side[k].alias(f"{name}_{k}") for k in keys for name, side in (("a", left), ("b", right))]
+    return left.join(right, on=keys).select(*own, *[left[c] for c in left.columns if c not in keys],
+                                            *[right[c] for c in right.columns if c not in keys])
 
 
 def order_columns(df: DataFrame, order: Sequence[str | Column], nulls_first: bool = True

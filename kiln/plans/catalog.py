@@ -154,12 +154,32 @@ def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Tags are folded to one spelling (see :func:`kiln.functions.text.fold_text`)
     so case, width, composed/decomposed accents and surrounding spaces do not
-    split counts; NULL tags and tags that fold to '' are left out. The count is
-    a partial aggregation, so a very popular movie is reduced per map task.
+    split counts; NULL tags and tags that fold to '' are left out. Rows are
+    counted by their raw tag first, so each spelling is folded once per movie.
     """
-    tags = read_table(spark, data_dir, "tags").select("movieId", folded("tag").alias("tag"))
-    return (tags.where(F.col("tag").isNotNull() & (F.col("tag") != ""))
-            .groupBy("movieId", "tag").agg(F.count(F.lit(1)).alias("n")))
+    raw = (read_table(spark, data_dir, "tags").where(F.col("tag").isNotNull())
+           .groupBy("movieId", "tag").agg(F.count(F.lit(1)).alias("n")))
+    return (raw.select("movieId", folded("tag").alias("tag"), "n").where(F.col("tag") != "")
+            .groupBy("movieId", "tag").agg(F.sum("n").alias("n")))
+
+
+def tags_ratings_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tag with every rating that the same user gave the same title.
+
+    Joined on the shared names userId and movieId; both sides keep their own
+    keys. A hot title or user is left to adaptive skew splitting.
+    """
+    tags = read_table(spark, data_dir, "tags").withColumnRenamed("timestamp", "tagged_at")
+    ratings = read_table(spark, data_dir, "ratings").withColumnRenamed("timestamp", "rated_at")
+    return rel.join_using(tags, ratings, ["userId", "movieId"]).select(
+        "a_userId", "b_userId", "a_movieId", "b_movieId", "tag", "tagged_at", "rating", "rated_at")
+
+
+TAGS_WITH_RATINGS_SQL = """
+SELECT t.userId AS a_userId, r.userId AS b_userId, t.movieId AS a_movieId, r.movieId AS b_movieId,
+       t.tag, t.timestamp AS tagged_at, r.rating, r.timestamp AS rated_at
+FROM tags t JOIN ratings r ON t.userId = r.userId AND t.movieId = r.movieId
+"""
 
 
 def links_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,10 @@ def question_clear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_drop(spark: SparkSession, data_dir: str, name: str = "questions_index",
                   if_exists: bool = False) -> DataFrame:
-    """Store questions under ``name``, drop the collection, report its presence."""
+    """Store questions under the new ``name``, drop the collection, report its presence."""
+    database = docs.collections_database(spark, run_folder(spark, "collections"))
+    if docs.collection_exists(spark, f"{database}.{name}"):
+        raise ValueError(f"collection {name} exists already; it would be dropped with its documents")
     qualified = load_questions(spark, data_dir, name)
     docs.drop_collection(spark, qualified, if_exists=if_exists)
     present = docs.collection_exists(spark, qualified)
