@@ -30,15 +30,23 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.decode("utf-8", "replace").lower().encode().translate(_PLAIN).split()
 
 
+#: Longer items are compared in sections of so many words, which bounds an alignment.
+SECTION = 200
+
+
 class Items:
-    """A block of benchmark items, prepared for the search: small enough for every task to hold."""
+    """A block of benchmark items, prepared for the search: small enough for every task to hold.
+
+    ``words`` has the sections by number, ``item`` says which item each belongs to.
+    """
 
     def __init__(self, rows: list[tuple[int, bytes]], n: int) -> None:
-        self.n, self.vocabulary, self.words = n, {}, {}
+        self.n, self.vocabulary, self.words, self.item = n, {}, {}, []
         for item, text in rows:
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in plain_words(text)]
-            if ids:
-                self.words[item] = np.array(ids, np.int64)
+            for start in range(0, len(ids), SECTION):
+                self.words[len(self.item)] = np.array(ids[start:start + SECTION], np.int64)
+                self.item.append(item)
         self.places = defaultdict(list)  # n-gram -> (item, position)
         for item, ids in self.words.items():
             for at, gram in enumerate(self.grams(ids).tolist()):
@@ -141,8 +149,9 @@ def _search_block(texts: DataFrame, items: Items, threshold: float, rare_share:
                     item = items.words[spot["item"]]
                     low = max(int(spot["first"]) - len(item) // 2, 0)
                     share, a, b = alignment(item, ids[low:int(spot["last"]) + 2 * len(item)])
-                    if share >= threshold and share > best.get(spot["item"], (0,))[0]:
-                        best[spot["item"]] = (share, low + a, low + b)
+                    name = items.item[spot["item"]]
+                    if share >= threshold and share > best.get(name, (0,))[0]:
+                        best[name] = (share, low + a, low + b)
                 out += [(key, item, *found) for item, found in best.items()]
             yield pd.DataFrame(out, columns=["id", "item_id", "score", "first_word", "end_word"])
 
@@ -156,6 +165,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     """(id, item_id, score, first_word, end_word) for each item found in a document.
 
     ``threshold`` is the least share of the item that an alignment must reach.
+    Of an item longer than ``SECTION`` words, the best section counts.
     Items are searched in blocks of about ``block_words`` words, which bounds
     what each task holds. Null or empty texts and items match nothing; rows
     without an id are left out; repeated ids give a row for each copy.

@@ -112,7 +112,8 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     judged = stored(rows.mapInArrow(_measure_batches, MEASURES)
                     .withColumn("base_failed", base).withColumn("failed", base | soft), "quality")
     return (judged.join(host_rates(judged), "host", "left")
-            .withColumn("kept", ~F.col("base_failed") & ~(F.col("failed") & (F.col("failure_rate") > soft_rate))))
+            .withColumn("kept", ~F.col("base_failed") & ~(F.col("failed") & (F.col("failure_rate") > soft_rate)))
+            .select("id", *judged.columns[2:], "host", "failure_rate", "kept"))
 
 
 def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", **rules) -> DataFrame:
