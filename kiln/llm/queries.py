@@ -99,7 +99,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.pmod(crc_of_id("doc_id"), F.lit(3)) == 1
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    scores = toxicity.toxicity_scores(docs, toxicity.train(docs.join(labels, "doc_id")))
+    labelled = docs.join(F.broadcast(toxicity.chosen_labels(labels)), "doc_id")
+    scores = toxicity.toxicity_scores(docs, toxicity.train(labelled))
     return scores.withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

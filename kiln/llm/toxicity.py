@@ -96,6 +96,18 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return w
 
 
+def chosen_labels(labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic", toxic_rows: int = 2_000,
+                  ordinary_rows: int = 5_000) -> DataFrame:
+    """(id, label) of at most so many labelled ids of each kind, chosen by hash.
+
+    Few enough to broadcast, so that only their texts leave the documents.
+    """
+    known = labels.select(id_col, label_col).where(F.col(id_col).isNotNull()).distinct()
+    toxic, ordinary = (known.where(F.col(label_col) == label).orderBy(F.xxhash64(id_col), id_col).limit(rows)
+                       for label, rows in ((1, toxic_rows), (0, ordinary_rows)))
+    return toxic.unionByName(ordinary)
+
+
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
           toxic_rows: int = 2_000, ordinary_rows: int = 5_000,
           longest: int = 20_000) -> tuple[bytes, bytes, np.ndarray]:
