@@ -46,15 +46,21 @@ def copy_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 def replace_table(df: DataFrame, name: str, folder: str, fmt: str = "parquet") -> DataFrame:
     """Make catalog table ``name`` hold exactly ``df``; return it as read back.
 
-    The rows go to a new folder under ``folder`` and the table is pointed at
-    it. An earlier definition of ``name`` is dropped only when it is an
-    external table, which drops the definition and leaves its files alone; a
-    managed table of that name is refused rather than deleted.
+    The rows go to a new folder under ``folder`` and the table, managed or
+    external, is pointed at it in one step; its earlier files stay. With other
+    columns or another format than before, an external table's definition is
+    dropped and made anew, and a managed table is refused, since dropping it
+    would delete its files.
     """
     spark = df.sparkSession
     path = f"{folder.rstrip('/')}/{name.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
     write_new(df, path, fmt=fmt)
     if spark.catalog.tableExists(name):
+        told = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if spark.table(name).dtypes == df.dtypes and told.get("Provider", "").lower() == fmt:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"refusing to replace managed table {name}")
         spark.sql(f"DROP TABLE {name}")
