@@ -86,14 +86,14 @@ def latest_records(parsed: DataFrame, key: str = "entity", order: Iterable[str]
                    tie: str = "body") -> DataFrame:
     """Per key the parsed row with the greatest (order..., tie).
 
-    A grouped ``max_by`` keeps the choice a partial aggregation, so an
-    entity crawled very often is reduced before the shuffle.
+    ``tie`` is the record's JSON text. Only the text is shuffled, and parsed
+    again for the rows chosen; a grouped maximum reduces an entity crawled
+    very often before the shuffle.
     """
     order = list(order)
-    packed = F.struct(*[F.col(c) for c in order], F.col("_attrs"))
-    out = (parsed.groupBy(key)
-           .agg(F.max_by(packed, F.struct(*[F.col(c) for c in order], F.col(tie))).alias("_r")))
-    return out.select(key, *[F.col(f"_r.{c}").alias(c) for c in order], F.col("_r._attrs").alias("_attrs"))
+    out = parsed.groupBy(key).agg(F.max(F.struct(*order, tie)).alias("_r"))
+    return out.select(key, *[F.col(f"_r.{c}").alias(c) for c in order],
+                      json_object(F.col(f"_r.{tie}")).alias("_attrs"))
 
 
 def graph_items(records: DataFrame, rank: Column, renames: Mapping[str, str] = LABEL_RENAMES
