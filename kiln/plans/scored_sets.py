@@ -43,23 +43,22 @@ def scored_set_batch_write(spark: SparkSession, data_dir: str,
                            bucket_seconds: int = ss.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Apply the write log to a keyed store in groups of at most 1,000 keys.
 
-    Writes without a score go to ``<store>/_rejects``. Each key's members
-    and lifetime travel in the same group; the default store writer keeps
-    one file per group, so retried groups replace themselves. Returns the
-    live store content read back.
+    Writes without a score go to ``<store>/_rejects-<run>``. Each key's
+    members and lifetime travel in the same group. The default store is a
+    folder on any storage that Spark can write, with the group of every row
+    in ``group_id``; retried tasks add no second copy. Returns the live store
+    content read back, or the rows sent if the caller brings a ``writer``.
     """
     store = store or run_folder(spark, "scored_store")
     run_id = uuid.uuid4().hex[:12]
     writes = read_table(spark, data_dir, "score_writes")
     ss.rejected_writes(writes).write.mode("errorifexists").parquet(f"{store}/_rejects-{run_id}")
     state = ss.scored_set_snapshot(writes, as_of, bucket_seconds)
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    report = ss.write_in_key_groups(state, writer or ss.parquet_group_writer(store, tz, run_id))
-    report.write.mode("errorifexists").parquet(f"{store}/_groups-{run_id}")
     if writer is not None:
+        ss.write_in_key_groups(state, writer).write.mode("errorifexists").parquet(f"{store}/_groups-{run_id}")
         return state
-    return (spark.read.schema(nullable(SCORED_SET))
-            .option("pathGlobFilter", f"group-{run_id}-*.parquet").parquet(store))
+    ss.key_groups(state).write.mode("errorifexists").parquet(f"{store}/sets-{run_id}")
+    return spark.read.schema(nullable(SCORED_SET)).parquet(f"{store}/sets-{run_id}")
 
 
 # ---- Expected rows as DuckDB SQL over the same tables, for tests ------

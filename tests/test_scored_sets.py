@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import random
 
+import pandas as pd
 import pytest
 
 from kiln.operators import scored_sets as ss
+from kiln.plans import scored_sets as jobs
 
 SCHEMA = "key string, member string, score double, ts timestamp, seq long, ttl_seconds long"
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -86,39 +89,59 @@ def test_merge_takes_latest_score_and_keeps_member_spellings(spark):
     assert got == {"42": 1.0, "042": 2.0}
 
 
-def test_group_writes_bound_keys_per_group_and_survive_retries(spark, scratch_dir):
+def _piece_writer(folder):
+    def write(group, piece, rows):
+        rows.to_json(f"{folder}/{group}-{piece}.json", orient="records", lines=True)
+    return write
+
+
+def _pieces(folder):
+    return [pd.read_json(path, lines=True) for path in sorted(pathlib.Path(folder).glob("*.json"))]
+
+
+def test_group_writes_bound_keys_per_group_and_survive_retries(spark, tmp_path):
     rows = [(f"k{i}", f"m{j}", float(j), 0, i * 10 + j, 60) for i in range(2500) for j in range(2)]
     state = ss.scored_set_snapshot(_writes(spark, rows), _at(1))
-    store = f"{scratch_dir}/store"
-    report = ss.write_in_key_groups(state, ss.parquet_group_writer(store), max_keys=1000,
-                                    num_partitions=2).collect()
-    assert all(r["keys"] <= 1000 for r in report)
-    assert sum(r["keys"] for r in report) == 2500
-    # A second run (as after retried tasks) replaces the same group files.
-    ss.write_in_key_groups(state, ss.parquet_group_writer(store), max_keys=1000,
-                           num_partitions=2).collect()
-    back = spark.read.option("pathGlobFilter", "group-*.parquet").parquet(store)
-    assert back.count() == 5000
-    per_key = back.groupBy("key").count().where("count <> 2").count()
-    assert per_key == 0
-
-
-def test_groups_keep_a_key_whole_across_arrow_batches(spark, scratch_dir):
+    for _ in range(2):  # the second run, as after retried tasks, replaces the same pieces
+        report = ss.write_in_key_groups(state, _piece_writer(tmp_path), num_partitions=2).collect()
+        assert all(r["keys"] <= 1000 for r in report)
+        assert sum(r["keys"] for r in report) == 2500
+    back = pd.concat(_pieces(tmp_path))
+    assert len(back) == 5000 and set(back.groupby("key").size()) == {2}
+
+
+def test_a_very_large_key_arrives_in_bounded_pieces(spark, tmp_path):
+    rows = [("hot", f"m{i}", 1.0, 0, i, 60) for i in range(3000)] + [("cold", "m", 1.0, 0, 9000, 60)]
+    state = ss.scored_set_snapshot(_writes(spark, rows), _at(1))
+    report = ss.write_in_key_groups(state, _piece_writer(tmp_path), num_partitions=1, max_rows=250).collect()
+    assert [(r["keys"], r["rows"]) for r in report] == [(2, 3001)]
+    pieces = _pieces(tmp_path)
+    assert max(map(len, pieces)) <= 250 and sum(map(len, pieces)) == 3001
+
+
+def test_groups_keep_a_key_whole_across_arrow_batches(spark):
     rows = [(f"k{i:03d}", f"m{j}", 1.0, 0, i * 100 + j, 60) for i in range(40) for j in range(i % 7 + 1)]
     state = ss.scored_set_snapshot(_writes(spark, rows), _at(1))
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(key)
     spark.conf.set(key, "3")
     try:
-        report = ss.write_in_key_groups(state, ss.parquet_group_writer(f"{scratch_dir}/s", run_id="t"),
-                                        max_keys=5, num_partitions=2).collect()
+        report = ss.write_in_key_groups(state, lambda *_: None, max_keys=5, num_partitions=2).collect()
+        grouped = ss.key_groups(state, max_keys=5, num_partitions=2).collect()
     finally:
         spark.conf.set(key, before)
     assert all(r["keys"] <= 5 for r in report) and sum(r["keys"] for r in report) == 40
-    back = spark.read.option("pathGlobFilter", "group-t-*.parquet").parquet(f"{scratch_dir}/s")
-    from pyspark.sql import functions as F
-    per_key = back.withColumn("f", F.input_file_name()).groupBy("key").agg(
-        F.countDistinct("f").alias("files"), F.count(F.lit(1)).alias("n"))
-    assert per_key.where("files <> 1").count() == 0
-    assert sorted((r["key"], r["n"]) for r in per_key.collect()) == [
-        (f"k{i:03d}", i % 7 + 1) for i in range(40)]
+    groups = {}
+    for r in grouped:
+        groups.setdefault(r["key"], []).append(r["group_id"])
+    assert all(len(set(ids)) == 1 for ids in groups.values())
+    assert {k: len(ids) for k, ids in groups.items()} == {f"k{i:03d}": i % 7 + 1 for i in range(40)}
+
+
+@pytest.mark.parametrize("scheme", ["", "file:"])
+def test_store_content_equals_the_snapshot_on_any_path(spark, sf_dir, scratch_dir, scheme):
+    store = f"{scheme}{scratch_dir}/store-{scheme.strip(':') or 'plain'}"
+    back = jobs.scored_set_batch_write(spark, sf_dir, store=store)
+    live = jobs.scored_set_snapshot(spark, sf_dir)
+    assert back.count() == live.count() > 0
+    assert back.exceptAll(live).isEmpty()
