@@ -8,7 +8,7 @@ order the jobs rely on, and lets Parquet prune columns and push filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType,
                                TimestampType)
 
@@ -27,7 +27,6 @@ RATINGS = _schema(("userId", LongType(), False), ("movieId", LongType(), False),
                   ("rating", DoubleType(), True), ("timestamp", LongType(), True))
 TAGS = _schema(("userId", LongType(), False), ("movieId", LongType(), False),
                ("tag", StringType(), True), ("timestamp", LongType(), True))
-GENRES = _schema(("genre", StringType(), True), ("num", LongType(), True))
 
 MOVIE_UPDATES = _schema(("movieId", LongType(), True), ("title", StringType(), True),
                         ("genres", StringType(), True),
@@ -53,17 +52,11 @@ ADDRESS_REQUESTS = _schema(("request_id", LongType(), True), ("address", StringT
                            ("source", StringType(), True),
                            ("requested_at", TimestampType(), True))
 
-# Output tables of the graph and enrichment jobs.
-GRAPH_NODES = _schema(("id", StringType(), True), ("label", StringType(), True))
-GRAPH_EDGES = _schema(("src", StringType(), True), ("rel", StringType(), True),
-                      ("dst", StringType(), True), ("n", LongType(), True))
+# Output tables of the enrichment and scored-set jobs.
 ENRICHED = _schema(("address", StringType(), True), ("status", StringType(), True),
                    ("longitude", StringType(), True), ("latitude", StringType(), True))
 SCORED_SET = _schema(("key", StringType(), True), ("member", StringType(), True),
                      ("score", DoubleType(), True), ("expires_at", TimestampType(), True))
-LOAD_REPORT = _schema(("table", StringType(), True), ("loaded", LongType(), True),
-                      ("rejected", LongType(), True))
-DROP_REPORT = _schema(("name", StringType(), True), ("present", BooleanType(), True))
 
 SCHEMAS: dict[str, StructType] = {
     "links": LINKS, "movies": MOVIES, "ratings": RATINGS, "tags": TAGS,
