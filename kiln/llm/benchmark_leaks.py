@@ -30,7 +30,7 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.decode("utf-8", "replace").lower().encode().translate(_PLAIN).split()
 
 
-#: Longer items are compared in sections of so many words, which bounds an alignment.
+#: Longer items are compared in equal sections of at most so many words, which bounds an alignment.
 SECTION = 200
 
 
@@ -44,8 +44,8 @@ class Items:
         self.n, self.vocabulary, self.words, self.item = n, {}, {}, []
         for item, text in rows:
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in plain_words(text)]
-            for start in range(0, len(ids), SECTION):
-                self.words[len(self.item)] = np.array(ids[start:start + SECTION], np.int64)
+            for section in np.array_split(np.array(ids, np.int64), -(-len(ids) // SECTION)) if ids else []:
+                self.words[len(self.item)] = section
                 self.item.append(item)
         self.places = defaultdict(list)  # n-gram -> (item, position)
         for item, ids in self.words.items():
@@ -107,7 +107,7 @@ def alignment(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best / len(item), *where
 
 
-def _search_block(texts: DataFrame, items: Items, threshold: float, rare_share: float) -> DataFrame:
+def _search_block(texts: DataFrame, items: Items, threshold: float, rare_share: float, min_words: int) -> DataFrame:
     """Leaks of one block of items."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +150,8 @@ def _search_block(texts: DataFrame, items: Items, threshold: float, rare_share:
                     low = max(int(spot["first"]) - len(item) // 2, 0)
                     share, a, b = alignment(item, ids[low:int(spot["last"]) + 2 * len(item)])
                     name = items.item[spot["item"]]
-                    if share >= threshold and share > best.get(name, (0,))[0]:
+                    enough = share * len(item) >= min_words or share == 1 and len(ids) == len(item)
+                    if enough and share >= threshold and share > best.get(name, (0,))[0]:
                         best[name] = (share, low + a, low + b)
                 out += [(key, item, *found) for item, found in best.items()]
             yield pd.DataFrame(out, columns=["id", "item_id", "score", "first_word", "end_word"])
@@ -161,11 +162,13 @@ def _search_block(texts: DataFrame, items: Items, threshold: float, rare_share:
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     item_col: str = "item_id", n: int = 3, threshold: float = 0.5, rare_share: float = 0.75,
-                    block_words: int = 2_000_000) -> DataFrame:
+                    min_words: int = 7, block_words: int = 2_000_000) -> DataFrame:
     """(id, item_id, score, first_word, end_word) for each item found in a document.
 
     ``threshold`` is the least share of the item that an alignment must reach.
     Of an item longer than ``SECTION`` words, the best section counts.
+    An alignment must also be worth ``min_words`` common words, as a few words in
+    a row are ordinary language; a shorter item is found where it is the whole text.
     Items are searched in blocks of about ``block_words`` words, which bounds
     what each task holds. Null or empty texts and items match nothing; rows
     without an id are left out; repeated ids give a row for each copy.
@@ -180,7 +183,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
         rows = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).collect()
         prepared = Items([(r["id"], bytes(r["text"])) for r in rows], n)
         if prepared.words:
-            found = found.unionByName(_search_block(texts, prepared, threshold, rare_share))
+            found = found.unionByName(_search_block(texts, prepared, threshold, rare_share, min_words))
     return found
 
 

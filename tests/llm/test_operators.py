@@ -154,6 +154,16 @@ def test_leaks_survive_edits_and_clean_texts_stay(spark):
     assert set(best) == {1, 2} and best[1] == (5, 100, 130)
 
 
+def test_a_few_words_of_an_item_are_no_leak(spark):
+    filler = [f"f{i}" for i in range(100)]
+    long, short = [f"q{i}" for i in range(203)], ["what", "is", "this", "thing"]
+    rows = [(1, " ".join(filler + long[-3:] + filler)), (2, " ".join(filler + short + filler)),
+            (3, " ".join(filler + long + filler)), (4, " ".join(short))]
+    items = spark.createDataFrame([(5, " ".join(long)), (6, " ".join(short))], "item_id long, text string")
+    found = benchmark_leaks.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r["id"], r["item_id"]) for r in found} == {(3, 5), (4, 6)}
+
+
 def test_language_scores_equal_plain_counts_and_beat_them(spark):
     draw = random.Random(5)
     texts = [" ".join(f"{'ab'[i % 2]}{draw.randrange(20)}" for _ in range(60)) for i in range(400)]
