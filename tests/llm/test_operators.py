@@ -82,6 +82,23 @@ def test_repeated_passages_keep_their_first_place(spark):
     assert found == {1: (rows[0][1], 0), 2: ("x\ny", 4), 3: ("b\nc", 0), 4: ("q\nq", 3)}
 
 
+def test_repeated_runs_of_words_are_removed_inside_lines(spark):
+    draw = random.Random(4)
+    own = [[f"d{i}w{draw.randrange(9999)}" for _ in range(150)] for i in range(40)]
+    run = [f"r{draw.randrange(9999)}" for _ in range(90)]
+    rows, want = [(0, " ".join(own[0] + run + own[0][::-1]))], {}
+    want[0] = rows[0][1]
+    for i in range(1, 40):
+        at, part = draw.randrange(150), run[(start := draw.randrange(40)):start + 50]
+        rows.append((i, " ".join(own[i][:at] + part + own[i][at:])))
+        want[i] = " ".join(own[i])
+    rows.append((40, "head line\n" + " ".join(run) + "\nlast line"))
+    want[40] = "head line\nlast line"
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["id"]: (r["text"], r["n_removed"]) for r in line_windows.remove_repeated_lines(docs).collect()}
+    assert found == {i: (text, int(i == 40)) for i, text in want.items()}
+
+
 def test_license_places_labels_and_edited_notice(spark):
     rows = [(1, "All rights reserved, CC-BY; all rights reserved"), (2, "cc  by nc"),
             (3, "Licensed under the old Apache License, Version 2"), (4, "all the rights are reserved")]
