@@ -168,8 +168,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .select("id", "n_shingles", F.coalesce("component", "node").alias("component_id")))
 
 
-def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents whose id names their group, with all their columns."""
-    groups = near_duplicate_groups(docs, id_col, **options)
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents whose id names their group, with all their columns.
+
+    Of rows with the same id and text one is kept; different texts under one id all stay.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col, **options)
     removed = groups.where("id <> component_id").select(F.col("id").alias(id_col)).distinct()
-    return docs.where(F.col(id_col).isNotNull()).join(removed, id_col, "left_anti")
+    return (docs.where(F.col(id_col).isNotNull()).join(removed, id_col, "left_anti")
+            .dropDuplicates([id_col, text_col]))

@@ -69,6 +69,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r["id"]: r["component_id"] for r in found} == dict(enumerate(group))
 
 
+def test_repeated_rows_of_a_kept_document_leave_one(spark):
+    text, other = " ".join(f"w{i}" for i in range(30)), " ".join(f"x{i}" for i in range(30))
+    rows = [(1, text), (1, text), (2, text), (2, text), (3, other), (3, other), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = near_duplicates.keep_one_per_group(docs).collect()
+    assert sorted(r["doc_id"] for r in kept) == [1, 3, 4]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(50)] + [(90, 91), (91, 90), (5, 5)], "a long, b long")
     found = {r["node"]: r["component"] for r in components.connected_components(edges).collect()}
