@@ -14,14 +14,14 @@ from kiln.llm.mixing import mixed_documents
 from kiln.llm.near_duplicates import keep_one_per_group
 from kiln.llm.quality import keep_good_documents
 from kiln.llm.queries import labelled_languages, tokenizer_file
-from kiln.llm.texts import stored
+from kiln.llm.texts import stored, with_ids
 from kiln.llm.token_files import stored_tokens
 from kiln.session import table_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return keep_good_documents(docs)
+    """Documents that pass the quality rules; those without an id get one, so that every stage judges them."""
+    return keep_good_documents(with_ids(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

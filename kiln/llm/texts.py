@@ -24,6 +24,15 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
 
 
+def with_ids(docs: DataFrame, id_col: str = "doc_id", by: tuple[str, ...] = ("text", "source")) -> DataFrame:
+    """``docs`` where a row without an id gets one made from its columns ``by``.
+
+    Such ids are 2**62 or more, so among near-duplicates the row with an id of its own is kept.
+    """
+    made = F.xxhash64(*by).bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return docs.withColumn(id_col, F.coalesce(F.col(id_col), made))
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches of (id, text) so that a slice holds about ``size`` bytes of text.
 

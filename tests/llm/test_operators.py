@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kiln.llm import (benchmark_leaks, components, language_model, licenses, line_windows, mixing, near_duplicates,
                       quality, secrets, token_files, toxicity)
 
@@ -147,6 +148,16 @@ def test_hosts_with_many_failures_lose_doubtful_documents(spark):
     assert kept == {*range(200), 900, *range(1000, 1100, 2)}
 
 
+def test_documents_without_an_id_are_judged(spark):
+    good, copy = (" ".join(f"{c}{i}" for i in range(30)) for c in "gc")
+    docs = spark.createDataFrame([(1, copy, None, "s"), (None, copy, None, "s"), (None, good, None, "s"),
+                                  (None, "too short", None, "s")], DOCS)
+    passed = corpus_pipeline.quality_rules(spark, docs, "")
+    assert sorted(r["text"] for r in passed.collect()) == [copy, copy, good]
+    kept = {r["text"]: r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, passed, "").collect()}
+    assert set(kept) == {copy, good} and kept[copy] == 1
+
+
 def test_tokens_equal_the_tokenizer_and_files_hold_them(spark):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(TOKENIZER)
