@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import (benchmark_leaks, language_model, licenses, line_windows, mixing, near_duplicates, quality,
-                      secrets, token_files, toxicity)
+from kiln.llm import (benchmark_leaks, language_model, licenses, line_windows, mixing, near_duplicates, packing,
+                      quality, secrets, token_files, toxicity)
 from kiln.llm.texts import crc_of_id
 from kiln.session import table_path
 
@@ -116,3 +116,10 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that holds a benchmark item, with the place and quality of the match."""
     return benchmark_leaks.benchmark_leaks(
         _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")).withColumnRenamed("id", "doc_id")
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document stands in sequences of 2048 tokens."""
+    packed = packing.packed_sequences(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.select("doc_id", "start", F.expr("octet_length(ids) div 4").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
