@@ -42,6 +42,11 @@ def is_blank(c: Column | str) -> Column:
     return _col(c).rlike(BLANK_PATTERN)
 
 
+def trimmed(c: Column | str) -> Column:
+    """The text without Unicode white space at both ends."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
+
+
 def not_blank(c: Column | str) -> Column:
     """True for a non-NULL string with at least one non-space character."""
     c = _col(c)

@@ -11,16 +11,16 @@ record, label or value set is collected.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from kiln.functions.documents import json_object
+from kiln.functions.documents import json_object, read_object
 from kiln.functions.text import not_blank
+from kiln.session import run_folder
 
 # Attribute names the graph stores under other labels: the record's title,
 # its source link and its cast list.
@@ -162,6 +162,48 @@ def node_degrees(edges: DataFrame) -> DataFrame:
                        F.coalesce("in_edges", F.lit(0)).alias("in_edges"))
 
 
+def distances(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """(id, distance): the least number of ``edges`` (src, dst), in either direction, from ``start`` (id).
+
+    Breadth first: a step reads the edges of the nodes found last. Their neighbours
+    are new unless they were found in the same or the step before, so no step looks at
+    all nodes found so far. Every step is written, and the search ends when one finds
+    nothing. Nodes out of reach have no row.
+    """
+    spark = edges.sparkSession
+    folder = run_folder(spark, "distances")
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = both.dropna().distinct().checkpoint()
+    schema = StructType([StructField("id", StringType()), StructField("distance", IntegerType())])
+    found, step = start.select("id", F.lit(0).alias("distance")), 0
+    last = spark.createDataFrame([], schema)
+    while True:
+        found.write.parquet(f"{folder}/step={step}")
+        found = spark.read.schema(schema).parquet(f"{folder}/step={step}")
+        if found.isEmpty():
+            return spark.read.schema(schema).parquet(folder).drop("step")
+        step += 1
+        near = both.join(found.select(F.col("id").alias("src")), "src", "left_semi").select(F.col("dst").alias("id"))
+        known = found.select("id").unionByName(last.select("id"))
+        last, found = found, near.distinct().join(known, "id", "left_anti").withColumn("distance", F.lit(step))
+
+
+def keyed_attributes(records: DataFrame, key: str = "entity", body: str = "body") -> DataFrame:
+    """One row per attribute of each record: (key, attribute, attr_pos, is_list, values).
+
+    Names and items are as written. An attribute that is repeated in a body keeps its
+    first place and its last value. Bodies that aren't JSON objects give no rows.
+    """
+    parsed, _ = parse_records(records, body)
+    names = parsed.select(key, F.map_entries("_attrs").alias("_all"),
+                          F.posexplode(F.array_distinct(F.map_keys("_attrs"))).alias("attr_pos", "attribute"))
+    value = F.element_at(F.filter("_all", lambda e: e["key"] == F.col("attribute")), -1)["value"]
+    items = F.try_variant_get(value, "$", "array<string>")
+    return names.select(key, "attribute", F.col("attr_pos").cast("int").alias("attr_pos"),
+                        items.isNotNull().alias("is_list"),
+                        F.coalesce(items, F.array(F.try_variant_get(value, "$", "string"))).alias("values"))
+
+
 def attribute_values(items: DataFrame) -> DataFrame:
     """Distinct (attribute, value) over non-blank values, attribute renamed."""
     return (items.where(not_blank("value"))
@@ -240,11 +282,7 @@ def expand_records(records: DataFrame, fn: Expander, key: str = "entity",
         for frame in frames:
             out = []
             for ent, text in zip(frame[key], frame[body]):
-                try:
-                    rec = json.loads(text)
-                except (TypeError, ValueError):
-                    continue
-                if isinstance(rec, dict):
+                if (rec := read_object(text)) is not None:
                     out.extend(fn(ent, rec))
             yield pd.DataFrame(out, columns=["src", "rel", "dst"], dtype=object)
 

@@ -147,3 +147,16 @@ def with_consecutive_index(df: DataFrame, order: Sequence[str], *,
     return joined.select(
         (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("long").alias(index_name),
         *df.columns)
+
+
+def bag_difference(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """Rows that occur more or less often in ``copy``, with ``in_source`` and ``in_copy``.
+
+    Columns are matched by name. NULL equals NULL and differs from an empty text. Both
+    tables are counted in one aggregate, so copies are reduced before the shuffle.
+    """
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    rows = (source.withColumns({"in_source": one, "in_copy": none})
+            .unionByName(copy.withColumns({"in_source": none, "in_copy": one})))
+    counts = rows.groupBy(*source.columns).agg(F.sum("in_source").alias("in_source"), F.sum("in_copy").alias("in_copy"))
+    return counts.where("in_source <> in_copy")

@@ -68,6 +68,12 @@ def address_enrich(spark: SparkSession, data_dir: str, target: str | None = None
                             target or run_folder(spark, "address_enrich"))
 
 
+def address_requests_locate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with its coordinates, from the cache or else from the logged replies."""
+    return en.locate(read_table(spark, data_dir, "address_requests"), read_table(spark, data_dir, "address_cache"),
+                     read_table(spark, data_dir, "geocode_replies"))
+
+
 def cache_upsert(cache: DataFrame, updates: DataFrame) -> DataFrame:
     """Set longitude/latitude under addresses; unset (NULL) fields keep old values."""
     return en.cache_upsert(cache, updates)
@@ -139,3 +145,10 @@ SELECT address, status,
        CASE WHEN status = 'ok' THEN pieces[2] END AS latitude
 FROM t
 """
+
+LOCATED_REQUESTS_SQL = f"""
+WITH e AS ({ENRICHED_ADDRESSES_SQL})
+SELECT q.request_id, q.address, CASE WHEN c.address IS NOT NULL THEN 'cached' ELSE e.status END AS status,
+       coalesce(c.longitude, e.longitude) AS longitude, coalesce(c.latitude, e.latitude) AS latitude
+FROM address_requests q LEFT JOIN address_cache c ON q.address = c.address LEFT JOIN e ON q.address = e.address
+"""

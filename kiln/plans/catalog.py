@@ -23,7 +23,7 @@ from kiln.operators.batches import map_batches
 from kiln.session import build_session, checkpoint_root, run_folder
 from kiln.sinks.tables import copy_table, replace_table, write_new
 from kiln.sources.connector import connector_scan, connector_write
-from kiln.sources.csv import cast_by_position, create_database, create_table, read_csv_text
+from kiln.sources.csv import cast_by_position, create_database, create_table, read_csv_lines, read_csv_text
 from kiln.sources.jdbc import jdbc_table_scan
 from kiln.sources.tables import LINKS, MOVIES, RATINGS, TAGS, nullable, read_table
 
@@ -377,6 +377,10 @@ def load_csv_tables(spark: SparkSession, dumps: dict[str, str], database: str,
         # Materialise the parse once; both outputs and the counts read it.
         raw = raw.checkpoint(eager=True)
         loaded, rejected = cast_by_position(raw, schema, _not_null(schema))
+        unfit = rejected.where("reason NOT LIKE '%field count'")
+        if not unfit.isEmpty():  # rare; the dump is read again for the text of these lines
+            lines = read_csv_lines(spark, path, [f.name for f in schema.fields], multiline=multiline)
+            rejected = rejected.where("reason LIKE '%field count'").unionByName(cast_by_position(lines, schema, _not_null(schema))[1])
         n_rejected, n_loaded = Observation(f"rejected_{name}"), Observation(f"loaded_{name}")
         rejected.observe(n_rejected, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(
             f"{quarantine}/{name}")
@@ -524,3 +528,11 @@ SELECT movieId, title, genres FROM movies WHERE movieId NOT IN (SELECT movieId F
 UNION ALL
 SELECT movieId, title, genres FROM feed
 """
+
+UPDATED_GENRE_TOKEN_COUNTS_SQL = f"""
+SELECT genre, count(*) AS num
+FROM (SELECT unnest(string_split(m.genres, '|')) AS genre
+      FROM links l JOIN ({UPSERTED_MOVIES_SQL}) m ON l.movieId = m.movieId
+      WHERE m.genres IS NOT NULL) t
+GROUP BY genre
+"""

@@ -12,9 +12,11 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.text import trimmed
 from kiln.operators import graph as g
 from kiln.session import checkpoint_root, run_folder
 from kiln.sinks.tables import read_json_lines, replace_table, write_json_lines
+from kiln.sources.keyed_json import keyed_json_scan
 from kiln.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -72,6 +74,40 @@ def film_graph_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.node_degrees(film_graph_edges(spark, data_dir))
 
 
+def film_actor_distance(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+    """How many film-actor links separate one film from every film and actor it is connected to.
+
+    ``start`` is a node id; by default the film with the most actors, ties going to the smallest id.
+    """
+    cast = (film_graph_edges(spark, data_dir).where(F.col("rel") == g.LABEL_RENAMES["actors"])
+            .select("src", "dst").distinct().checkpoint())
+    first = (cast.groupBy("src").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "src").limit(1)
+             .select(F.col("src").alias("id")))
+    if start is not None:
+        given = spark.createDataFrame([(start,)], "id string")
+        ends = cast.select(F.col("src").alias("id")).unionByName(cast.select(F.col("dst").alias("id")))
+        first = given.join(ends, "id", "left_semi")
+    return g.distances(cast, first)
+
+
+def keyed_records_load(spark: SparkSession, path: str) -> DataFrame:
+    """The attributes of film records kept in JSON files that each hold one object keyed by film."""
+    return g.keyed_attributes(keyed_json_scan(spark, path))
+
+
+def film_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(entity, movieId): scraped films and the catalog movies of the same name; NULL where there is none.
+
+    A movie's name is its title without a final year in parentheses. Outer white space and case don't count.
+    """
+    films = read_table(spark, data_dir, "film_records").select("entity").distinct()
+    movies = read_table(spark, data_dir, "movies").select("movieId", "title").distinct()
+    name = F.lower(trimmed(F.regexp_replace(trimmed("title"), r"\([0-9]{4}\)\z", "")))
+    named = movies.select("movieId", name.alias("name")).where("name <> ''").distinct()
+    return (films.withColumn("name", F.lower(trimmed("entity"))).join(named, "name", "left")
+            .select("entity", "movieId"))
+
+
 def film_attribute_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-blank (renamed attribute, value) pairs of the chosen records."""
     return g.attribute_values(chosen_items(_parsed(spark, data_dir)))
@@ -262,3 +298,14 @@ SELECT 'Your-label' AS label, json_extract_string(body, '$.name') AS name
 FROM film_records
 WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AND json_exists(body, '$.name')
 """
+
+_SPACE = r"[\p{Z}\t\n\x{0B}\f\r\x{85}]"
+
+FILMS_IN_CATALOG_SQL = f"""
+WITH films AS (SELECT DISTINCT entity, lower(regexp_replace(entity, '^{_SPACE}+|{_SPACE}+$', '', 'g')) AS name
+               FROM film_records),
+t AS (SELECT movieId, regexp_replace(title, '^{_SPACE}+|{_SPACE}+$', '', 'g') AS title FROM movies),
+named AS (SELECT DISTINCT movieId, lower(regexp_replace(regexp_replace(title, '\\([0-9]{{4}}\\)$', ''),
+                                                        '^{_SPACE}+|{_SPACE}+$', '', 'g')) AS name FROM t)
+SELECT f.entity, n.movieId FROM films f LEFT JOIN named n ON f.name = n.name AND n.name <> ''
+"""

@@ -51,13 +51,26 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str], *,
             .csv(path))
 
 
+def read_csv_lines(spark: SparkSession, path: str, columns: Sequence[str], *, multiline: bool = True) -> DataFrame:
+    """The rows of :func:`read_csv_text` that have the right number of fields, with column ``_line``, their raw text.
+
+    The parser only tells the text of lines that don't fit, so a column too many is asked for.
+    """
+    raw = read_csv_text(spark, path, [*columns, "_more"], multiline=multiline)
+    line = F.regexp_replace(CORRUPT, r"\r?\n\z", "")
+    commas = F.regexp_count(F.regexp_replace(line, '"[^"]*"', ""), F.lit(","))
+    return raw.where((commas == len(columns) - 1) & F.col("_more").isNull()).select(
+        *columns, F.lit(None).cast("string").alias(CORRUPT), line.alias("_line"))
+
+
 def cast_by_position(raw: DataFrame, target: StructType,
                      not_null: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Cast text columns to ``target``'s types; split into (loaded, rejected).
 
     A row is rejected when a non-NULL field fails its cast, a ``not_null``
     field is NULL or empty, or the line had the wrong number of fields.
-    Rejected rows keep their raw fields, the raw line text and a reason.
+    Rejected rows keep their raw fields, the raw line text and a reason. The
+    text is that of ``_line`` or of the corrupt record, else the fields written anew.
     """
     names = [f.name for f in target.fields]
     problems: list[Column] = []
@@ -76,7 +89,8 @@ def cast_by_position(raw: DataFrame, target: StructType,
     reason = F.concat_ws(",", F.array_compact(F.array(*problems)))
     flagged = raw.withColumn("_reason", reason)
     loaded = flagged.where(F.col("_reason") == "").select(*casts)
-    raw_text = F.coalesce(F.col(CORRUPT), F.to_csv(F.struct(*[F.col(n) for n in names])))
+    known = [F.col(c) for c in ("_line", CORRUPT) if c in raw.columns]
+    raw_text = F.coalesce(*known, F.to_csv(F.struct(*[F.col(n) for n in names])))
     rejected = flagged.where(F.col("_reason") != "").select(
         *names, raw_text.alias("raw_text"), F.col("_reason").alias("reason"))
     return loaded, rejected

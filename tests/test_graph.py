@@ -7,6 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from kiln.operators import graph as g
+from kiln.plans import film_graph
 
 RECORDS = {"M1": {"name": "M1", "director": [], "cast": ["Ann", "Ann", "", " "]},
            "M2": {"name": "M2", "director": ["Ann"], "cast": ["Ann ", "M1"]}}
@@ -100,3 +101,37 @@ def test_expand_records_runs_caller_code(spark):
     got = sorted(tuple(r) for r in out.collect())
     assert got == sorted([("M1", "has_attribute", a) for a in RECORDS["M1"]]
                          + [("M2", "has_attribute", a) for a in RECORDS["M2"]])
+
+
+def steps_from(start, edges):
+    """Distances by plain breadth-first search."""
+    near = {}
+    for a, b in edges:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    found, last = {start: 0}, [start]
+    while last:
+        last = [b for a in last for b in sorted(near.get(a, ())) if found.setdefault(b, found[a] + 1) == found[a] + 1]
+        last = list(dict.fromkeys(last))
+    return found
+
+
+def test_film_distances_equal_plain_search(spark, sf_dir):
+    edges = [(r["src"], r["dst"]) for r in film_graph.film_graph_edges(spark, sf_dir).where("rel = '演员名称'").collect()]
+    sizes = {a: len({d for s, d in edges if s == a}) for a, _ in edges}
+    start = min(sizes, key=lambda a: (-sizes[a], a))
+    assert dict(map(tuple, film_graph.film_actor_distance(spark, sf_dir).collect())) == steps_from(start, edges)
+    assert film_graph.film_actor_distance(spark, sf_dir, start="no such film").collect() == []
+
+
+def test_distances_along_chains_and_circles(spark):
+    edges = [("a", "b"), ("b", "c"), ("c", "d"), ("d", "a"), ("d", "e"), ("e", "e"), ("e", "f"), ("x", "y"), ("b", "a")]
+    found = g.distances(spark.createDataFrame(edges, "src string, dst string"), spark.createDataFrame([("a",)], "id string"))
+    assert dict(map(tuple, found.collect())) == steps_from("a", edges)
+
+
+def test_repeated_attributes_keep_first_place_and_last_value(spark):
+    bodies = [("A", '{"x":"1","y":["b",""," b"],"x":["2","3"],"z":[]}'), ("B", "{}"), ("C", "[1]"), ("D", None)]
+    rows = g.keyed_attributes(spark.createDataFrame(bodies, "entity string, body string")).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("A", "x", 0, True, ["2", "3"]), ("A", "y", 1, True, ["b", "", " b"]), ("A", "z", 2, True, [])]

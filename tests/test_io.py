@@ -7,6 +7,7 @@ import uuid
 import pytest
 
 from kiln.operators.batches import map_batches
+from kiln.plans.catalog import load_csv_tables
 from kiln.sinks.tables import copy_table, write_new
 from kiln.sources import jdbc
 from kiln.sources.csv import cast_by_position, read_csv_text, write_csv_dump
@@ -39,6 +40,23 @@ def test_csv_rejects_bad_casts_empty_keys_and_short_lines(spark, scratch_dir):
     assert all(r["raw_text"] for r in rejected.collect())
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_quarantine_keeps_the_text_of_each_line(spark, scratch_dir, multiline):
+    """Made-up lines; those that are rejected must come back as they were."""
+    good = ["1,2,fine,3", '7,8,"",']
+    bad = ["1, x2 ,\"3\",4", ",2,no key,3", "5,6", '1,2,"a ""quoted"", text",x', "1,2,3,4,5", "1,2,3,4,", "1,2,3,4,5,6"]
+    if multiline:
+        bad.append('x,2,"two\nlines",3')
+    path = f"{scratch_dir}/tags.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(["a,b,c,d", *good, *bad]) + "\n")
+    name = f"quarantined_{multiline}".lower()
+    report = load_csv_tables(spark, {"tags": path}, name, f"{scratch_dir}/bad", create={"tags": TAGS},
+                             location=f"{scratch_dir}/db", multiline=multiline)
+    assert [tuple(r) for r in report.collect()] == [("tags", len(good), len(bad))]
+    assert sorted(r["raw_text"] for r in spark.read.parquet(f"{scratch_dir}/bad/tags").collect()) == sorted(bad)
+
+
 def test_write_new_refuses_to_overwrite_its_input(spark, scratch_dir):
     path = f"{scratch_dir}/t"
     spark.range(5).write.parquet(path)

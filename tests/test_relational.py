@@ -123,3 +123,13 @@ def test_fold_text_cases():
     assert fold_text("ＳＣＩ-ＦＩ") == fold_text(" sci-fi\u00a0") == "sci-fi"
     assert fold_text("Cafe\u0301") == fold_text("CAFÉ") == "café"
     assert fold_text(None) is None and fold_text("\u3000") == ""
+
+
+def test_bag_difference_counts_whole_rows(spark):
+    schema = "a int, b string"
+    one = spark.createDataFrame([(1, None), (1, None), (1, ""), (2, "x"), (3, "y")], schema)
+    two = spark.createDataFrame([(1, None), (1, ""), (1, ""), (2, "x"), (4, "X")], schema)
+    expected = {(1, None, 2, 1), (1, "", 1, 2), (3, "y", 1, 0), (4, "X", 0, 1)}
+    assert {tuple(r) for r in rel.bag_difference(one, two).collect()} == expected
+    assert {(a, b, n, m) for a, b, m, n in map(tuple, rel.bag_difference(two, one).collect())} == expected
+    assert rel.bag_difference(one, one).collect() == []

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.functions.documents import json_object
+from kiln.functions.documents import json_object, read_object
 from kiln.functions.html import extract_page
 from kiln.functions.text import search_token_count, search_tokens
 from kiln.operators.enrich import parse_reply
@@ -15,7 +15,7 @@ from kiln.plans.questions import load_questions, question_drop
 
 # Made up for the test: texts that are not exactly one JSON object.
 BAD = ["{'info':'OK'}", '{"info":"OK"} junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "NaN", '{"a":NaN}',
-       '{"info":"O', "[1]", '["a"]', "3", '"text"', "null", "", None]
+       '{"a":1}] junk', '{"a":1}]', '{"a":1} ] , [{"b":2}', '{"a":1}] junk}', '{"a":1}}', '{"info":"O', "[1]", '["a"]', "3", '"text"', "null", "", None]
 
 
 def test_only_one_whole_json_object_counts(spark):
@@ -25,6 +25,16 @@ def test_only_one_whole_json_object_counts(spark):
     assert all(r["ok"] == r["v"] for r in rows)
     parsed, rejected = parse_records(df)
     assert (parsed.count(), rejected.count()) == (2, len(BAD))
+    assert [read_object(t) for t in BAD] == [None] * len(BAD)
+    nested = '{"a":[{"b":[1]}],"c":{"d":{}}}'
+    kept = spark.createDataFrame([(nested,)], "body string").where(json_object("body").isNotNull())
+    assert kept.count() == 1 and read_object(nested)
+
+
+def test_link_targets_are_read_as_a_browser_does():
+    """An address is written with ``&amp;`` for &, and is followed without it."""
+    page = extract_page('<td><a target="_blank" href="/item/a?x=1&amp;y=%E4%B8%80">A &amp; B</a></td>')
+    assert "/item/a?x=1&y=%E4%B8%80" in str(page) and "A & B" in str(page)
 
 
 def test_tokens_and_their_count_follow_one_rule(spark):
