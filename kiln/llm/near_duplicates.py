@@ -6,13 +6,15 @@ classes into common buckets; whatever shares a bucket is compared on the full
 sets, and the links found are closed into components.
 
 Comparing all members of a bucket would grow with the square of a group of
-copies. Instead every class is first compared with the least class of its
-buckets. That joins up nearly all of a group; afterwards only classes that
-share a bucket and still lie in different components are compared.
+copies. Instead every class is compared with the pivot of each of its buckets, a class
+near the middle of its group. That joins up nearly all of a group. Two classes it leaves in
+different components can only be linked if they differ from the pivot in the same
+shingles, and in enough of them, so only such pairs are compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -112,6 +114,13 @@ def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, shingles binary")
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, x, y): the pairs with both shingle sets."""
+    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
+    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
+
+
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have at least ``percent`` of their union in common."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,9 +131,59 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * both >= percent * ((len(x) + len(y)) // 8 - both))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    return _with_sets(pairs, sets).mapInArrow(compare, "a long, b long")
+
+
+def leading_differences(x: np.ndarray, pivot: np.ndarray, percent: int) -> tuple[bool, int, np.ndarray]:
+    """Whether a set is linked with its pivot, in how many shingles they differ, and the first of these.
+
+    Sets x and y with differences Dx and Dy from the pivot are linked when
+    |Dx| + |Dy| - 2 |Dx & Dy| <= r (|x| + |y|), where r = (100 - percent) / (100 + percent). So
+    they share at least some number of differences, and then also one of the first ones in any
+    fixed order. Shingles that the pivot lacks come first, since few others have them. For a set
+    linked with the pivot only partners that aren't are of interest.
+    """
+    added, removed = np.setdiff1d(x, pivot, True), np.setdiff1d(pivot, x, True)
+    n, m, d = len(x), len(pivot), len(added) + len(removed)
+    both, r = n - len(added), (100 - percent) / (100 + percent)
+    linked = 100 * both >= percent * (n + m - both)
+    if linked:
+        shared = (d - (n - m) * r) / 2
+    else:
+        least = max(1, d - n * r * (1 + 100 / percent))  # a partner has so many differences at least
+        shared = (d + least * (1 - r) - (n + m) * r) / 2
+    count = d - max(1, math.ceil(shared - 1e-6)) + 1
+    return linked, d, np.concatenate([added, removed])[:max(count, 0)]
+
+
+def compared_with_pivots(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b, linked, n, d, first) of each pair of a set a and a pivot b: see :func:`leading_differences`."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                found.append((len(x) // 8, *leading_differences(np.frombuffer(x, np.uint64),
+                                                                np.frombuffer(y, np.uint64), percent)))
+            n, linked, d, first = zip(*found) if found else ((), (), (), ())
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, first)]), pa.int32()),
+                                             pa.array(np.concatenate([np.empty(0, np.uint64), *first]).view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(linked, pa.bool_()), pa.array(n, pa.int64()), pa.array(d, pa.int64()),
+                 lists], names=["a", "b", "linked", "n", "d", "first"])
+
+    return _with_sets(pairs, sets).mapInArrow(compare, "a long, b long, linked boolean, n long, d long, first array<long>")
+
+
+def pairs_left_open(star: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) in different components that may still be linked, judged by their differences from a pivot."""
+    placed = star.join(found.withColumnRenamed("node", "a"), "a", "left").withColumn("c", F.coalesce("component", "a"))
+    split = placed.groupBy("b").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
+    one = stored(placed.join(split.select("b"), "b").select(
+        F.col("b").alias("pivot"), "a", "n", "d", "c", F.posexplode("first").alias("at", "shingle")), "differences")
+    other = one.withColumnsRenamed({"a": "b", "n": "m", "d": "e", "c": "component", "at": "place"})
+    return one.join(other, ["pivot", "shingle"]).where(
+        f"c < component and 100 * least(n, m) >= {percent} * greatest(n, m) and 2 * least(d - at, e - place) * "
+        f"{100 + percent} >= (d + e) * {100 + percent} - (n + m) * {100 - percent}").select("a", "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -143,24 +202,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeated = classes.where("copies > 1").select("f", "g", F.col("a").alias("first"))
     first = sketch.join(repeated, ["f", "g"], "left").where("first is null or first = id")
 
-    keys = first.select(F.col("id").alias("a"), "n", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least < most")
-    members = stored(keys.join(shared, "key").select("key", "a", "n", "least"), "buckets")
+    keys = first.select(F.col("id").alias("a"), F.explode("bands").alias("key"))
+    sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(keys.join(sizes, "key").select("key", "a", "size"), "buckets")
     sets = stored(shingle_sets(rows.join(members.select(F.col("a").alias("id")).distinct(), "id", "left_semi"),
                                shingle), "shingle-sets")
 
-    to_least = members.where("a > least").groupBy("a").agg(F.min("least").alias("b"))
-    links = stored(linked_pairs(to_least, sets, percent), "links")
-    found = connected_components(links)
-
-    # What shares a bucket but not yet a component: the exact way for everything the stars left open.
-    placed = (members.join(found.withColumnRenamed("node", "a"), "a", "left")
-              .select("key", "a", "n", F.coalesce("component", "a").alias("c")))
-    split = placed.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
-    open_ = stored(placed.join(split.select("key"), "key"), "open-buckets")
-    other = open_.select("key", F.col("a").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"))
-    rest = (open_.join(other, "key")
-            .where(f"c < d and 100 * least(n, m) >= {percent} * greatest(n, m)").select("a", "b").distinct())
+    # The class whose buckets are the fullest has most in common with the others.
+    middle = members.groupBy("a").agg(F.sum("size").alias("company"))
+    pivots = members.join(middle, "a").groupBy("key").agg(F.max_by("a", F.struct("company", -F.col("a"))).alias("b"))
+    to_pivot = members.join(pivots, "key").where("a <> b").select("a", "b").distinct()
+    star = stored(compared_with_pivots(to_pivot, sets, percent), "stars-of-pivots")
+    links = star.where("linked").select("a", "b")
+    rest = pairs_left_open(star, connected_components(links), percent)
     found = connected_components(links.unionByName(linked_pairs(rest, sets, percent)))
 
     return (sketch.select("id", F.col("n").alias("n_shingles"), "f", "g").join(repeated, ["f", "g"], "left")

@@ -222,3 +222,31 @@ def test_toxic_words_and_their_compounds_score_higher(spark):
     score = {r["id"]: r["score"] for r in toxicity.toxicity_scores(docs, _toxic_model(spark)).collect()}
     assert min(score[1], score[2]) > max(score[0], score[3])
     assert re.fullmatch(rb".*vilestuff.*", _toxic_model(spark)[0])
+
+
+def test_large_group_near_the_threshold_needs_few_pairs(spark, monkeypatch):
+    """Edited copies of one text: some are linked with it, others only with each other or with none."""
+    draw = random.Random(11)
+    base, rows = [f"w{i}" for i in range(120)], []
+    for i in range(300):
+        copy = list(base)
+        for _ in range(draw.choice([0, 2, 4, 6, 8, 9])):
+            copy[draw.randrange(120)] = f"x{draw.randrange(10**6)}"
+        rows.append((i, copy))
+    rows += [(1000 + i, [*rows[i][1][:-1], "end"]) for i in range(0, 300, 10)]
+    sets = {i: set(itertools.pairwise(words)) for i, words in rows}
+    links = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    least = {i: i for i in sets}
+    for _ in sets:
+        before = dict(least)
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+        if least == before:
+            break
+    compared, plain = [], near_duplicates.pairs_left_open
+    monkeypatch.setattr(near_duplicates, "pairs_left_open", lambda *a: compared.append(plain(*a)) or compared[-1])
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs, shingle=2).collect()
+    assert len(set(least.values())) > 10
+    assert {r["id"]: r["component_id"] for r in found} == least
+    assert 10 * compared[0].count() < len(rows) * (len(rows) - 1) // 2
