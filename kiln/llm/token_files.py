@@ -20,55 +20,78 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.llm.texts import slices
 from kiln.session import run_folder
 
 ORC_OPTIONS = {"compression": "zstd", "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                "orc.stripe.size": str(64 << 20), "orc.row.index.stride": "1000"}
 SCHEMA = "part int, doc_id long, part_start long, n_tokens long, ids array<int>"
 
-#: A byte-level tokenizer never joins across a single space before a visible
+#: A byte-level tokenizer never joins across a single space or line end before a visible
 #: character, so texts are cut there and each piece is encoded only once.
 CUT = re.compile(r" (?=\S)")
-INNER_SPACE = re.compile(r" \s")
-_CACHED_PIECES = 400_000
+TWO_SPACES = re.compile(r"\s\s")
+PLAIN = re.compile(r"[ \n]?\S+")
+
+#: Stands between pieces that are encoded together; plain pieces don't hold it.
+_BREAK = "\t"
+_CACHED_BYTES = 160 << 20
 
 
 class Pieces:
-    """Ids of text pieces as little-endian 32-bit integers, remembered up to a fixed number."""
+    """Ids of texts as little-endian 32-bit integers; ids of pieces are remembered up to a size."""
 
-    def __init__(self, path: str, lead: str) -> None:
+    def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.lead = Tokenizer.from_file(path), lead
+        self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-
-    def encode(self, pieces: list[str]) -> list[bytes]:
-        new = list(set(pieces).difference(self.known))
-        if not new:
-            return list(map(self.known.__getitem__, pieces))
-        encoded = self.tokenizer.encode_batch_fast([self.lead + p for p in new], add_special_tokens=False)
-        found = {p: np.array(e.ids, "<i4").tobytes() for p, e in zip(new, encoded, strict=True)}
-        if len(self.known) < _CACHED_PIECES:  # common pieces come early, so what is known stays
-            self.known.update(found)
-        get = self.known.get
-        return [get(p) or found[p] for p in pieces]
+        self.room = _CACHED_BYTES
+        self.break_id, = self._ids([_BREAK])[0]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<i4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode(self, pieces: set[str]) -> dict[str, bytes]:
+        plain = list(filter(PLAIN.fullmatch, pieces))
+        others = list(pieces.difference(plain))
+        found = {p: ids.tobytes() for p, ids in zip(others, self._ids(others))}
+        ids, = self._ids([_BREAK.join(plain)])
+        ends = 4 * np.append(np.flatnonzero(ids == self.break_id), len(ids))
+        data, start = ids.tobytes(), 0
+        for piece, end in zip(plain, ends.tolist()):
+            found[piece] = data[start:end]
+            start = end + 4
+        return found
+
+    @staticmethod
+    def _cut(text: str) -> list[str]:
+        """The first piece, and the others without the space before them."""
+        return CUT.split(text) if TWO_SPACES.search(text) else text.replace("\n", " \n").split(" ")
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        cut = list(map(self._cut, texts))
+        found = [list(map(self.known.get, pieces[1:])) for pieces in cut]
+        new = {p for pieces, ids in zip(cut, found) for p, i in zip(pieces[1:], ids) if i is None}
+        whole = {p: p if p[:1] == "\n" else " " + p for p in new}
+        encoded = self._encode({*whole.values(), *(pieces[0] for pieces in cut)})
+        ids_of = {p: encoded[w] for p, w in whole.items()}
+        if self.room > 0:  # common pieces come early, so what is known stays
+            self.known.update(ids_of)
+            self.room -= sum(len(p) + len(i) + 150 for p, i in ids_of.items())
+        return [b"".join([encoded[pieces[0]], *[ids_of[p] if i is None else i for p, i in zip(pieces[1:], ids)]])
+                for pieces, ids in zip(cut, found)]
 
 
 @lru_cache(maxsize=2)
-def _pieces(path: str) -> tuple[Pieces, Pieces]:
-    return Pieces(path, ""), Pieces(path, " ")
+def _pieces(path: str) -> Pieces:
+    return Pieces(path)
 
 
 def encode(texts: list[str], path: str, end_id: int) -> list[np.ndarray]:
     """Token ids of each text followed by ``end_id``."""
-    first, later = _pieces(path)
     end = np.array([end_id], "<i4").tobytes()
-    out = []
-    for text in texts:
-        # Where every space stands alone, the plain split cuts at the same places, only faster.
-        head, *rest = CUT.split(text) if INNER_SPACE.search(text) else text.split(" ")
-        out.append(np.frombuffer(b"".join([*first.encode([head]), *later.encode(rest), end]), "<i4"))
-    return out
+    return [np.frombuffer(ids + end, "<i4") for ids in _pieces(path).encode(texts)]
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id",
@@ -84,7 +107,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in slices(batches, 4 << 20):
             encoded = encode(batch.column(1).to_pylist(), tokenizer, end_id)
             sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
             ends = np.cumsum(sizes)
