@@ -18,13 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.llm.texts import slices
+from kiln.llm.texts import ASCII_LOWER, id_and_text, slices
 
 SCHEMA = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 #: Stands between words that are encoded together; no other text has its id.
 _BREAK = "\x00"
-_CACHED_BYTES = 64 << 20
+_CACHED_BYTES = 160 << 20
 
 Piece = tuple[int, int, int]  # document, first token, number of tokens
 
@@ -32,7 +32,7 @@ Piece = tuple[int, int, int]  # document, first token, number of tokens
 class WordIds:
     """Token ids of texts as little-endian 32-bit integers, each word encoded once.
 
-    For tokenizers that drop white space and never join across it.
+    For tokenizers that lower-case texts, drop white space and never join across it.
     """
 
     def __init__(self, path: str) -> None:
@@ -58,15 +58,22 @@ class WordIds:
             start = end + 4
         return found
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.split(" ") for text in texts]
-        new = self._encode(list(set().union(*split).difference(self.known)))
+    @staticmethod
+    def _words(text: bytes) -> list[str]:
+        """Words in the form in which most are equal; only special tokens tell A from a."""
+        if b"<|" not in text:
+            text = text.translate(ASCII_LOWER)
+        return text.replace(b"\n", b" ").decode().split(" ")
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text."""
+        split = list(map(self._words, texts))
+        found = [list(map(self.known.get, words)) for words in split]
+        new = self._encode(list({w for words, ids in zip(split, found) for w, i in zip(words, ids) if i is None}))
         if self.room > 0:  # common words come early, so what is known stays
             self.known.update(new)
             self.room -= sum(len(w) + len(i) + 150 for w, i in new.items())
-            return [b"".join(map(self.known.__getitem__, words)) for words in split]
-        get = self.known.get
-        return [b"".join([new[w] if (i := get(w)) is None else i for w in words]) for words in split]
+        return [b"".join([new[w] if i is None else i for w, i in zip(words, ids)]) for words, ids in zip(split, found)]
 
 
 @lru_cache(maxsize=2)
@@ -139,9 +146,10 @@ def packed_sequences(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
     ``group_tokens`` tokens leaves at most log2(length) sequences that are shorter, each a
     power of two, so nothing is padded. Null and empty texts hold ``end_id`` alone. Rows
     that share an id, or have none, are packed as documents of their own.
-    ``tokenizer`` is a tokenizer file, readable on executors, that drops white space.
+    ``tokenizer`` is a tokenizer file, readable on executors, that lower-cases texts and drops
+    white space.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = id_and_text(docs, id_col, text_col)
     # The hash deals documents at random; sorting makes a repeated task see the same groups.
     dealt = rows.withColumn("deal", F.xxhash64("id", "text")).repartition("deal").sortWithinPartitions(
         "deal", "id", "text").select("id", "text")
