@@ -1,139 +1,102 @@
-"""Removal of passages that repeat across documents, by windows of lines and of words.
+"""Removal of passages that repeat across documents, by windows of three lines.
 
 Every run of three consecutive lines is hashed. A window seen before, in a
 document with a smaller id or further up in the same one, marks its three
 lines; overlapping windows merge, and the marked lines are removed. The first
 occurrence always stays.
 
-Passages inside long lines are found by windows of words. Hashing one at every
-word would take several times the size of the texts, so of every ``STEP``
-neighbouring windows the one whose first word has the least hash is taken: equal
-passages then give equal windows. Only around the ends of what these find are all
-windows compared, which gives the passage to the word.
+Lines may hold whole paragraphs, so longer ones are first cut into shorter
+ones, at words whose hash is the least among their neighbours. The words alone
+decide where that is: a passage is cut alike wherever it stands in a line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.texts import stored
 
 WINDOW = 3
-#: Words in a window, and how many neighbouring windows one is taken from.
-#: A repeated run of SPAN + STEP - 1 = 50 words always holds a window that is taken.
-#: The least of STEP neighbours is the least of ROOT leasts of ROOT.
-ROOT = 5
-SPAN, STEP = 26, ROOT * ROOT
+#: A line is cut where a word's hash is the least of this many words on each side, so about every seventh word.
+NEAR = 3
 
 
-def _windows(docs: DataFrame) -> DataFrame:
-    """(id, pos, a, b) per window: its first line's position and 128 bits of hash.
-
-    A window without a letter or digit (blank lines, rulers) says nothing and is left out.
-    """
-    lines = F.split("text", "\n", -1)
-    window = "concat_ws('\n', " + ", ".join(f"lines[i + {k}]" for k in range(WINDOW)) + ")"
-    starts = F.expr(f"transform(sequence(0, size(lines) - {WINDOW}), i -> struct(i as pos, {window} as w))")
-    return (docs.select("id", lines.alias("lines")).where(F.size("lines") >= WINDOW)
-            .select("id", F.explode(starts).alias("x"))
-            .where(F.col("x.w").rlike(r"[\p{L}\p{N}]"))
-            .select("id", "x.pos", F.xxhash64("x.w").alias("a"), F.xxhash64(F.lit(1), "x.w").alias("b")))
-
-
-def _repeated(windows: DataFrame) -> DataFrame:
-    """The windows that occur more than once, each with the first place of its kind."""
-    first = (windows.groupBy("a", "b")
-             .agg(F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("a", "b", "first"))
-    return windows.join(first, ["a", "b"])
+def _cut(docs: DataFrame) -> DataFrame:
+    """(id, hashes of the words, words, bounds of the lines); docs: (id, text)."""
+    words = docs.select(
+        "id", F.split("text", r"\s+", -1).alias("words"), F.split("text", r"(?<=\s)(?=\S)", -1).alias("units"))
+    # White space before the first word is a unit without a word.
+    hashed = words.withColumn("hashes", F.transform("words", lambda w: F.when(w != "", F.xxhash64(w))))
+    sides = [k for d in range(1, NEAR + 1) for k in (-d, d)]
+    least = " and ".join(f"hashes[i] {'<' if k < 0 else '<='} get(hashes, i + {k})" for k in sides)
+    inside = " and ".join(f"not contains(get(units, i + {k}), '\\n')" for k in range(-NEAR, NEAR))
+    starts = f"i = if(words[0] = '', 1, 0) or contains(get(units, i - 1), '\\n') or ({least} and i + {NEAR} < size(units) and {inside})"
+    return hashed.select("id", "words", "hashes", F.expr(
+        f"concat(filter(sequence(0, size(units) - 1), i -> {starts}), array(size(units)))").alias("bounds"))
 
 
-def _later(repeated: DataFrame) -> DataFrame:
-    """(id, pos) of the windows that have occurred earlier."""
-    return repeated.where(F.struct("id", "pos") > F.col("first")).select("id", "pos")
-
+def _windows(docs: DataFrame) -> DataFrame:
+    """(id, pos, end, a, b) per window: its words from ``pos`` to before ``end``, and 128 bits of hash.
 
-def repeated_line_starts(docs: DataFrame) -> DataFrame:
-    """(id, starts): where windows begin that have occurred earlier; docs: (id, text)."""
+    A window without a letter or digit (rulers) says nothing and is left out.
+    """
+    lines = F.expr(f"if(size(bounds) <= {WINDOW}, array(), transform(sequence(0, size(bounds) - 2), k -> aggregate("
+                   "sequence(bounds[k], bounds[k + 1] - 1), 0L, (h, i) -> xxhash64(h, hashes[i]))))")
+    hashed = ", ".join(f"lines[k + {i}]" for i in range(WINDOW))
+    windows = F.expr(
+        f"if(size(lines) < {WINDOW}, array(), transform(filter(sequence(0, size(lines) - {WINDOW}),"
+        f" k -> exists(sequence(bounds[k], bounds[k + {WINDOW}] - 1), i -> words[i] rlike '[\\\\p{{L}}\\\\p{{N}}]')),"
+        f" k -> struct(bounds[k] as pos, bounds[k + {WINDOW}] as end, xxhash64({hashed}) as a, xxhash64(1, {hashed}) as b)))")
+    # A filter on the arrays would be moved below them and hash all words anew for each word.
+    return (_cut(docs).withColumn("lines", lines).select("id", F.explode_outer(windows).alias("x"))
+            .where("x is not null").select("id", "x.*"))
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """(id, spans): the windows that have occurred earlier, as sorted (pos, end) in words; docs: (id, text)."""
     windows = stored(_windows(docs), "line-windows")
-    return _later(_repeated(windows)).groupBy("id").agg(F.collect_set("pos").alias("starts"))
-
-
-def _word_windows(places: DataFrame) -> DataFrame:
-    """(id, pos, a, b) of the windows that begin at the words ``at``; places: (id, words, at)."""
-    window = "concat_ws(' ', " + ", ".join(f"words[i + {k}]" for k in range(SPAN)) + ")"
-    return (places.select("id", F.explode(F.expr(f"transform(at, i -> struct(i as pos, {window} as w))")).alias("x"))
-            .select("id", "x.pos", F.xxhash64("x.w").alias("a"), F.xxhash64(F.lit(1), "x.w").alias("b")))
-
-
-def repeated_word_starts(docs: DataFrame) -> DataFrame:
-    """(id, word_starts): words where windows begin that have occurred earlier; docs: (id, text)."""
-    split = F.split("text", r"\s+", -1).alias("words")
-    words = docs.select("id", split)
-    # A word's hash above its position: the least key of neighbours names the place as well.
-    keys = words.withColumn("keys", F.expr(
-        f"if(size(words) < {SPAN + STEP - 1}, array(), transform(sequence(0, size(words) - {SPAN}),"
-        " i -> shiftleft(cast(hash(words[i]) as long), 32) + i))"))
-    near_least = "least(" + ", ".join(f"keys[i + {k}]" for k in range(ROOT)) + ")"
-    least = "least(" + ", ".join(f"leasts[i + {k * ROOT}]" for k in range(ROOT)) + ")"
-    taken = keys.withColumn("leasts", F.expr(
-        f"if(size(keys) = 0, array(), transform(sequence(0, size(keys) - {ROOT}), i -> {near_least}))")).select(
-        "id", "words", F.expr(
-            f"if(size(leasts) = 0, array(), array_distinct(transform(sequence(0, size(leasts) - {STEP - ROOT + 1}),"
-            f" i -> cast({least} & 4294967295 as int))))").alias("at"))
-    repeated = stored(_repeated(stored(_word_windows(taken), "word-windows")), "repeated-words")
-
-    order = Window.partitionBy("id").orderBy("pos")
-    gaps = [F.col("pos") - F.lag("pos").over(order), F.lead("pos").over(order) - F.col("pos")]
-    ends = (repeated.select("a", "b", *(F.coalesce(g > STEP, F.lit(True)).alias(n) for g, n in zip(gaps, "xy", strict=True)))
-            .where("x or y").select("a", "b").distinct())
-    near = repeated.join(ends, ["a", "b"], "left_semi").groupBy("id").agg(F.collect_set("pos").alias("near"))
-    around = docs.join(near, "id").select("id", split, "near").select("id", "words", F.expr(
-        f"filter(array_distinct(flatten(transform(near, p -> sequence(greatest(p - {STEP - 1}, 0), p + {STEP - 1})))),"
-        f" i -> i <= size(words) - {SPAN})").alias("at"))
-    exact = _repeated(stored(_word_windows(around), "passage-ends"))
-    return _later(repeated).unionByName(_later(exact)).groupBy("id").agg(F.collect_set("pos").alias("word_starts"))
+    first = (windows.groupBy("a", "b").agg(F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select("a", "b", "first"))
+    return (windows.join(first, ["a", "b"]).where(F.struct("id", "pos") > F.col("first"))
+            .groupBy("id").agg(F.sort_array(F.collect_set(F.struct("pos", "end"))).alias("spans")))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: (id, text without repeated passages, n_lines, n_removed).
 
-    A run of 50 or more words that stands at an earlier place is removed too,
-    also inside a line; runs of 26 to 49 words are found only in part of the cases.
-    ``n_removed`` counts the lines of which nothing is left. Words are cut at
-    ASCII white space.
+    Repeated lines go whole. Where a passage begins or ends inside a line, up to
+    one cut of the line is kept at that end, about seven words and seldom more
+    than fifteen. ``n_removed`` counts the lines of which nothing is left.
+    Words are cut at ASCII white space, which doesn't count in comparisons.
 
     Texts without a repeated passage come back unchanged, null texts as null
     with no lines. An empty text has one empty line. Ids are expected to be
     unique; rows that share one count as copies at the same place and lose the
-    same lines, and rows without an id are returned unchanged.
+    same words, and rows without an id are returned unchanged.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    judged = rows.where("id is not null and text is not null")
-    found = (rows.join(repeated_line_starts(judged), "id", "left").join(repeated_word_starts(judged), "id", "left")
-             .withColumn("units", F.when(F.col("word_starts").isNotNull(), F.split("text", r"(?<=\s)(?=\S)", -1)))
-             .withColumn("cuts", F.expr(f"concat(array(-{SPAN}), sort_array(word_starts), array(size(units), size(units)))")))
-    # Between two marked windows everything is kept, of the windows only the line breaks: lines keep their numbers.
-    between = f"slice(units, cuts[i] + {SPAN + 1}, greatest(cuts[i + 1] - cuts[i] - {SPAN}, 0))"
-    marked = f"slice(units, cuts[i + 1] + 1, greatest(least({SPAN}, cuts[i + 2] - cuts[i + 1]), 0))"
-    rest = F.expr(f"array_join(transform(sequence(0, size(word_starts)), i -> concat(array_join({between}, ''),"
-                  f" regexp_replace(array_join({marked}, ''), '[^\n]+', ''))), '')")
-    left = F.when(F.col("word_starts").isNotNull(), rest).otherwise(F.col("text"))
-    lines = F.zip_with(F.split("text", "\n", -1), F.split("left", "\n", -1),
-                       lambda old, new: F.when(new.rlike(r"\S") | ~old.rlike(r"\S"), new))
-    # What stands between two neighbouring marked windows is kept; overlapping ones leave nothing.
-    edges = F.expr(f"concat(array(-{WINDOW}), sort_array(coalesce(starts, array())), array(size(lines)))")
-    kept = F.expr(f"filter(flatten(transform(sequence(0, size(edges) - 2), i -> slice(lines, edges[i] + {WINDOW + 1},"
-                  f" greatest(edges[i + 1] - edges[i] - {WINDOW}, 0)))), x -> x is not null)")
-    changed = F.col("starts").isNotNull() | F.col("word_starts").isNotNull()
+    spans = repeated_spans(rows.where("id is not null and text is not null"))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1)))
-    return (found.withColumn("left", F.when(changed, left))
-            .withColumn("lines", F.when(changed, lines))
-            .withColumn("edges", edges)
-            .withColumn("kept", F.when(changed, kept))
-            .select("id", F.when(F.col("kept").isNull(), F.col("text"))
-                    .otherwise(F.array_join("kept", "\n")).alias("text"),
-                    n_lines.cast("long").alias("n_lines"),
-                    F.when(F.col("kept").isNull(), 0)
-                    .otherwise(n_lines - F.size("kept")).cast("long").alias("n_removed")))
+    found = (rows.join(spans, "id", "left").withColumn("n_lines", n_lines)
+             .withColumn("units", F.when(F.col("spans").isNotNull(), F.split("text", r"(?<=\s)(?=\S)", -1))))
+    # Spans that touch are one gap; heads holds the first span of each gap.
+    gaps = (found.withColumn("heads", F.expr(
+                "filter(sequence(0, size(spans) - 1), i -> i = 0 or spans[i].pos > spans[i - 1].end)"))
+            .withColumn("gaps", F.expr(
+                "transform(heads, (h, k) -> struct(spans[h].pos as pos,"
+                " spans[coalesce(get(heads, k + 1), size(spans)) - 1].end as end))")))
+    # A gap that begins inside a line and reaches beyond it leaves the line break.
+    before, last = "coalesce(get(gaps, k - 1).end, 0)", "element_at(gaps, -1).end"
+    text = (f"concat(if(g.pos = {before}, '', array_join(transform(sequence({before}, g.pos - 1), i -> get(units, i)), '')),"
+            " if(g.pos > 0 and not contains(get(units, g.pos - 1), '\\n')"
+            " and exists(sequence(g.pos, g.end - 1), i -> contains(get(units, i), '\\n')), '\\n', ''))")
+    rest = F.expr(f"concat(array_join(transform(gaps, (g, k) -> {text}), ''),"
+                  f" array_join(slice(units, {last} + 1, greatest(size(units) - {last}, 0)), ''))")
+    # Without its last line, a text ends before the line break.
+    closed = F.when(F.expr(f"{last} >= size(units) and not contains(element_at(units, -1), '\\n')"),
+                    F.regexp_replace("rest", r"\n\z", "")).otherwise(F.col("rest"))
+    left = F.when(F.col("left") == "", 0).otherwise(F.size(F.split("left", "\n", -1)))
+    return (gaps.withColumn("rest", F.when(F.col("spans").isNotNull(), rest)).withColumn("left", closed)
+            .select("id", F.coalesce("left", "text").alias("text"), F.col("n_lines").cast("long").alias("n_lines"),
+                    F.when(F.col("left").isNull(), 0).otherwise(F.col("n_lines") - left).cast("long").alias("n_removed")))

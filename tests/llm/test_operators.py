@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -91,21 +92,61 @@ def test_repeated_passages_keep_their_first_place(spark):
     assert found == {1: (rows[0][1], 0), 2: ("x\ny", 4), 3: ("b\nc", 0), 4: ("q\nq", 3)}
 
 
+def _without_repeats(texts: dict[int, str]) -> dict[int, list[str]]:
+    """The words that stay, by comparing whole windows of text in order."""
+    seen, left = set(), {}
+    for i, text in sorted(texts.items()):
+        lines = []
+        for line in (x.split() for x in text.split("\n")):
+            keys = [(xxhash.xxh64_intdigest(w, 42) + 2**63) % 2**64 for w in line]
+            cuts = [k for k in range(3, len(line) - 3)
+                    if keys[k] < min(keys[k - 3:k]) and keys[k] <= min(keys[k + 1:k + 4])]
+            lines += [line[a:b] for a, b in itertools.pairwise([0, *cuts, len(line)]) if b > a]
+        gone = set()
+        for k in range(len(lines) - 2):
+            window = tuple(map(tuple, lines[k:k + 3]))
+            gone |= {k, k + 1, k + 2} if window in seen else set()
+            seen.add(window)
+        left[i] = [w for k, part in enumerate(lines) if k not in gone for w in part]
+    return left
+
+
+def test_repeated_passages_equal_a_plain_search(spark):
+    draw, texts = random.Random(8), {}
+    passages = [" ".join(f"p{k}x{draw.randrange(60)}" for _ in range(70)) for k in range(6)]
+    for i in range(150):
+        parts = [" ".join(f"w{draw.randrange(500)}" for _ in range(draw.randrange(30))) for _ in range(5)]
+        parts.insert(draw.randrange(6), draw.choice(passages))
+        texts[i] = "".join(part + draw.choice([" ", "\n"]) for part in parts).rstrip()
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = {r["id"]: r["text"].split() for r in line_windows.remove_repeated_lines(docs).collect()}
+    assert found == _without_repeats(texts)
+    assert sum(map(len, found.values())) < 0.65 * sum(len(t.split()) for t in texts.values())
+
+
 def test_repeated_runs_of_words_are_removed_inside_lines(spark):
+    """Of a run of 50 words only the ends may stay, and nothing else is touched."""
     draw = random.Random(4)
     own = [[f"d{i}w{draw.randrange(9999)}" for _ in range(150)] for i in range(40)]
-    run = [f"r{draw.randrange(9999)}" for _ in range(90)]
-    rows, want = [(0, " ".join(own[0] + run + own[0][::-1]))], {}
-    want[0] = rows[0][1]
+    run = [f"r{k}n{draw.randrange(9999)}" for k in range(90)]
+    rows, at = [(0, " ".join(own[0] + run + own[0][::-1]))], {}
     for i in range(1, 40):
-        at, part = draw.randrange(150), run[(start := draw.randrange(40)):start + 50]
-        rows.append((i, " ".join(own[i][:at] + part + own[i][at:])))
-        want[i] = " ".join(own[i])
-    rows.append((40, "head line\n" + " ".join(run) + "\nlast line"))
-    want[40] = "head line\nlast line"
+        at[i], part = draw.randrange(150), run[(start := draw.randrange(40)):start + 50]
+        rows.append((i, " ".join(own[i][:at[i]] + part + own[i][at[i]:])))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r["id"]: (r["text"], r["n_removed"]) for r in line_windows.remove_repeated_lines(docs).collect()}
-    assert found == {i: (text, int(i == 40)) for i, text in want.items()}
+    found = {r["id"]: r["text"].split() for r in line_windows.remove_repeated_lines(docs).collect()}
+    assert found.pop(0) == rows[0][1].split()
+    kept = [sum(w[0] == "r" for w in words) for words in found.values()]
+    assert all([w for w in words if w[0] == "d"] == own[i] for i, words in found.items())
+    assert max(kept) <= 35 and sum(kept) / len(kept) < 20
+
+
+def test_repeated_lines_go_whole(spark):
+    run = "\n".join(" ".join(f"r{k}n{i}" for i in range(30)) for k in range(3))
+    rows = [(0, run), (1, f"head line\n{run}\nlast line"), (2, f"head\n\n{run}"), (3, f"{run}\n"), (4, run)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in line_windows.remove_repeated_lines(docs).collect()}
+    assert found == {0: (run, 3, 0), 1: ("head line\nlast line", 5, 3), 2: ("head\n", 5, 3), 3: ("", 4, 4), 4: ("", 3, 3)}
 
 
 def test_license_places_labels_and_edited_notice(spark):
