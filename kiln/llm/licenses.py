@@ -7,7 +7,8 @@ only places where such a word stands are looked at (prefix filter). Blocks
 reach no further than the template is long (length filter), and a place whose
 surroundings hold too few template words is dropped before its blocks are
 compared (positional filter). Short phrases are templates that need all their
-words, in order.
+words, in order. Where one notice nearly holds another one with a different
+label, the words that tell them apart are needed in any case.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ NOTICES = {
     "licensed under the apache license version 2 0": "apache",
     "this work is licensed under the gnu general public license version 3": "gpl",
     "this program is free software you can redistribute it and or modify it": "gpl",
+    "licensed under cc by 4 0": "cc-by",
+    "licensed under cc by sa 4 0": "cc-by-sa",
+    "licensed under cc by nd 4 0": "cc-by-nd",
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under a creative commons attribution 4 0 international license": "cc-by",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
@@ -55,17 +59,25 @@ def word_counts(words: DataFrame, wanted: list[str]) -> dict[str, int]:
     return {w: 0 for w in wanted} | {r["w"]: r["count"] for r in rows}
 
 
+def telling_words(text: str, notices: dict[str, str], containment: float) -> list[str]:
+    """The words of a notice without which a text may hold another notice, with another label, instead."""
+    words = set(text.split())
+    others = [set(t.split()) for t, label in notices.items() if label != notices[text]]
+    return sorted({w for o in others if len(words & o) >= containment * len(words) for w in words - o})
+
+
 def _template_rows(counts: dict[str, int], phrases: dict[str, str], notices: dict[str, str],
                    containment: float) -> list[tuple]:
-    """(rare word, its place in the phrase, label, exact, words, how many are needed)."""
+    """(rare word, its place in the phrase, label, exact, words, how many are needed, which are needed)."""
     rows = []
     for text, label, exact in ([(t, x, True) for t, x in phrases.items()]
                                + [(t, x, False) for t, x in notices.items()]):
         words = text.split()
         distinct = sorted(set(words), key=lambda w: (counts[w], w))
         need = len(distinct) if exact else math.ceil(containment * len(distinct))
+        telling = [] if exact else telling_words(text, notices, containment)
         for w in distinct[:len(distinct) - need + 1]:
-            rows += [(w, i, label, exact, words, need) for i, x in enumerate(words) if x == w][:None if exact else 1]
+            rows += [(w, i, label, exact, words, need, telling) for i, x in enumerate(words) if x == w][:None if exact else 1]
     return rows
 
 
@@ -85,7 +97,8 @@ def license_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     vocabulary = sorted({w for t in [*phrases, *notices] for w in t.split()})
     rows = _template_rows(word_counts(texts, vocabulary), phrases, notices, containment)
     templates = docs.sparkSession.createDataFrame(
-        rows, "rare string, offset int, label string, exact boolean, template array<string>, need int")
+        rows, "rare string, offset int, label string, exact boolean, template array<string>, need int,"
+              " telling array<string>")
     reach = max(len(r[4]) for r in rows)
     rare = sorted({r[0] for r in rows})
     # Places of rare words, each with the words around it: `reach` before it and as many from it on.
@@ -100,7 +113,8 @@ def license_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     exact_hit = f"slice(near, before - offset + 1, {long}) = template"
     # Of a notice only blocks that hold the rare word matter: they start up to its length earlier.
     blocks = (f"transform(sequence(greatest(before - {long} + 1, 0), before),"
-              f" s -> size(array_intersect(slice(near, s + 1, {long}), template)))")
+              f" s -> if(size(array_except(telling, slice(near, s + 1, {long}))) = 0,"
+              f" size(array_intersect(slice(near, s + 1, {long}), template)), 0))")
     enough = (f"size(array_intersect(slice(near, greatest(before - {long} + 1, 0) + 1, 2 * {long}), template))"
               " >= need")
     share = (f"case when rare is null or template is null then 0d"

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.llm.texts import stored
+
 #: The known forms, in the order in which spans of one start are listed.
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?((?-i:[A-Za-z0-9+/_.=-]+))""",
                     re.ASCII | re.IGNORECASE)
@@ -51,12 +53,16 @@ def character_model(samples: Iterable[str]) -> np.ndarray:
 def train_ratio(samples: DataFrame, limit: int = 20_000) -> np.ndarray:
     """Log-likelihood ratio of random to ordinary per pair of characters.
 
-    ``samples``: (value string, random boolean). At most ``limit`` of each
-    label are used, chosen by hash, which bounds what reaches the driver.
+    ``samples``: (value string, random boolean). About ``limit`` of each label
+    are used, those whose hash is below a bound that follows from how many
+    there are; only they reach the driver.
     """
+    values = stored(samples.where("value is not null").distinct(), "labelled-strings")
+    sizes = {r["random"]: r["count"] for r in values.groupBy("random").count().collect()}
+
     def chosen(label: bool) -> list[str]:
-        rows = (samples.where(F.col("random") == label).where("value is not null").select("value").distinct()
-                .orderBy(F.xxhash64("value"), "value").limit(limit).collect())
+        one_in = -(-sizes.get(label, 0) // limit) or 1
+        rows = values.where((F.col("random") == label) & (F.pmod(F.xxhash64("value"), F.lit(one_in)) == 0)).collect()
         return [r["value"] for r in rows]
 
     return character_model(chosen(True)) - character_model(chosen(False))
@@ -70,12 +76,21 @@ def random_strings(n: int = 5_000, seed: int = 0) -> list[str]:
     return ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(16, 48))) for _ in range(n)]
 
 
-def labelled_strings(docs: DataFrame, text_col: str = "text", share: int = 50) -> DataFrame:
-    """Samples for ``train_ratio``: drawn random strings, and words of one in ``share`` texts."""
-    spark = docs.sparkSession
-    drawn = spark.createDataFrame([(s, True) for s in random_strings()], "value string, random boolean")
-    words = F.explode(F.regexp_extract_all(text_col, F.lit(r"[A-Za-z_-]{4,}"), F.lit(0)))
-    ordinary = docs.where(F.pmod(F.xxhash64(text_col), F.lit(share)) == 0).select(words.alias("value"))
+def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Samples for ``train_ratio``: drawn random strings, and ordinary identifiers made of the texts' words.
+
+    Identifiers in real use often end in a counter or a date, so each word
+    comes bare, with a zero-padded number and with a date. Numbers follow from
+    the word's hash.
+    """
+    drawn = docs.sparkSession.createDataFrame([(s, True) for s in random_strings()], "value string, random boolean")
+    words = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(r"[A-Za-z_-]{4,}"), F.lit(0))).alias("w")).distinct()
+    draw = "pmod(xxhash64(w), {})"
+    number = f"lpad({draw.format(100_000)}, 4 + {draw.format(7)}, '0')"
+    date = f"date_format(date_add(date'2000-01-01', cast({draw.format(12_000)} as int)), '{{}}')"
+    mark = f"element_at(array('-', '_', ''), cast({draw.format(3)} as int) + 1)"
+    forms = [f"concat(w, {mark}, {x})" for x in (number, date.format("yyyyMMdd"), date.format("yyyy-MM-dd"))]
+    ordinary = words.select(F.explode(F.expr(f"array(w, {', '.join(forms)})")).alias("value"))
     return drawn.unionByName(ordinary.withColumn("random", F.lit(False)))
 
 

@@ -165,13 +165,32 @@ def test_secret_forms_and_random_strings(spark, sf_dir):
     key, unknown = "AKIA" + "Q7" * 8, "zX9qL2vB7nK4tR8wJ3pY6mD1"
     text = f'é password: "abc12" token=abcdef {key} {unknown} internationalization_of_everything2'
     ordinary = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    ratio = secrets.train_ratio(secrets.labelled_strings(ordinary, share=1))
+    ratio = secrets.train_ratio(secrets.labelled_strings(ordinary))
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     spans = secrets.find_secrets(docs, ratio).first()["spans"]
     assert [(s["kind"], text[s["start"]:s["end"]]) for s in spans] == [
         ("assign", "token=abcdef"), ("access", key), ("random", unknown)]
 
 
+def test_random_strings_are_told_from_identifiers_with_digits(spark, sf_dir):
+    # Drawn or made up for the test: none of these is a real credential.
+    ratio = secrets.train_ratio(secrets.labelled_strings(spark.read.parquet(f"{sf_dir}/documents.parquet")))
+    drawn = [s for s in secrets.random_strings(2000, seed=9) if secrets.UNKNOWN.fullmatch(s)]
+    found = sum(secrets.looks_random(s, ratio, 0.5) for s in drawn)
+    assert found >= 0.95 * len(drawn) > 1500
+    ordinary = ["invoice-0000012345", "backup_2023-11-05_final", "chapter12-section34-page56", "customer_order_000017",
+                "release-20240131-candidate2", "international_standard_9001"]
+    assert [s for s in ordinary if secrets.looks_random(s, ratio, 0.5)] == []
+
+
+def test_variants_of_a_license_are_told_apart(spark):
+    rows = [(1, "Licensed under CC BY 4.0"), (2, "licensed under CC BY-NC 4.0"), (3, "Licensed under cc by sa 4.0"),
+            (4, "licensed under cc-by-nc"), (5, None)]
+    found = licenses.license_findings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["id"]: r["labels"] for r in found} == {
+        1: ["cc-by"], 2: ["cc-by", "cc-by-nc"], 3: ["cc-by", "cc-by-sa"], 4: ["cc-by"], 5: []}
+
+
 def test_repeated_windows_equal_a_plain_count():
     draw = random.Random(1)
     for _ in range(200):
