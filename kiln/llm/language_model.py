@@ -14,6 +14,7 @@ changes are averaged.
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -29,7 +30,7 @@ from kiln.llm.texts import ASCII_LOWER, crc_of_id, id_and_text, slices, stored
 END = b"\n"
 CLASSES, MEMBERS = 32, 32
 CLASS_ROWS, MEMBER_ROWS = 1 << 12, 1 << 13
-#: Words every task knows. Rarer ones are looked up by a join.
+#: Most words that every task knows. Rarer ones are looked up by a join.
 COMMON = 200_000
 BLOCK = 4096
 _PARTIAL_WORDS = 500_000
@@ -57,6 +58,18 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def common_words(counts: DataFrame, most: int = COMMON) -> DataFrame:
+    """The (word, c) above the least count that at most ``most`` words reach.
+
+    Counts are told apart to an eighth of a power of two, so a few hundred sums find the bound.
+    """
+    level = F.floor(8 * F.log2("c"))
+    sizes = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+    reached = itertools.accumulate(r["count"] for r in sizes)
+    levels = [r["level"] for r, n in zip(sizes, reached, strict=True) if n <= most]
+    return counts.where(level >= min(levels)) if levels else counts.limit(0)
+
+
 @dataclass
 class Model:
     """Counts of the common words and the weights of both layers."""
@@ -175,7 +188,7 @@ def train(texts: DataFrame, rounds: int = 2, rate: float = 0.05) -> tuple[Model,
     """
     counts = stored(word_counts(texts), "word-counts")
     total, distinct = counts.agg(F.sum("c"), F.count("*")).first()
-    common = counts.orderBy(F.desc("c"), "word").limit(COMMON).toPandas()
+    common = common_words(counts).toPandas().sort_values(["c", "word"], ascending=[False, True])
     model = Model({bytes(w): i for i, w in enumerate(common["word"])}, common["c"].to_numpy(np.float64),
                   total or 0, distinct)
     for i in range(rounds if total else 0):

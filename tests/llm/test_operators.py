@@ -276,6 +276,14 @@ def test_language_scores_equal_plain_counts_and_beat_them(spark):
     assert sum(r["score"] - r["base_score"] for r in found if r["held_out"]) > 0
 
 
+def test_common_words_are_bounded_by_a_count(spark):
+    counts = spark.createDataFrame([(b"w%d" % i, 1 + 1000 // (i + 1)) for i in range(500)], "word binary, c long")
+    assert language_model.common_words(counts, 500).count() == 500
+    found = {bytes(r["word"]): r["c"] for r in language_model.common_words(counts, 100).collect()}
+    assert 80 <= len(found) <= 100 and set(found) == {b"w%d" % i for i in range(len(found))}
+    assert language_model.common_words(counts.limit(0)).count() == 0
+
+
 def test_toxic_words_and_their_compounds_score_higher(spark):
     texts = ["plain other thing", "a vilestuff thing", "a horrid other vilestuff", ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
