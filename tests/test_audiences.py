@@ -36,6 +36,19 @@ def test_no_uses_no_similar_items(spark):
     assert similar_items(spark.createDataFrame([], "i long, m long"), "i", "m").collect() == []
 
 
+def shuffled_bytes(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return sum(files.apply(i).length() for i in range(files.size()))
+
+
+def test_many_items_do_not_multiply_what_is_shuffled(spark):
+    draw = random.Random(3)
+    uses = spark.createDataFrame([(draw.randrange(4000), m) for m in range(1000) for _ in range(20)], "i long, m long")
+    before = shuffled_bytes(spark)
+    assert similar_items(uses, "i", "m", width=16).count() > 30_000
+    assert shuffled_bytes(spark) - before < 10_000_000
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("most", [1, 7, 10**6])
 def test_split_join_equals_plain_join(spark, how, most):
