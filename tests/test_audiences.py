@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from kiln.operators.similarity import similar_items
+from kiln.operators.similarity import offered_items, similar_items
 from kiln.operators.skew import join_split
 
 
@@ -49,6 +49,23 @@ def test_many_items_do_not_multiply_what_is_shuffled(spark):
     assert shuffled_bytes(spark) - before < 10_000_000
 
 
+@pytest.mark.parametrize("slice_rows", [10**9, 40])
+def test_offers_are_the_best_items_not_in_use(spark, slice_rows):
+    draw = random.Random(5)
+    uses = [(draw.randrange(40), m) for m in range(30) for _ in range(9)] + [(None, 1), (3, None), (999, 2)]
+    similar = [(i, o, draw.randint(1, 5) / 7) for i in range(0, 40, 2) for o in draw.sample(range(50), 4) if i != o]
+    expected = []
+    for member in range(30):
+        own, best = {i for i, m in uses if m == member}, defaultdict(float)
+        for i, o, s in similar:
+            if i in own and o not in own:
+                best[o] = max(best[o], s)
+        expected += [(member, o, -s) for s, o in sorted((-s, o) for o, s in best.items())[:3]]
+    found = offered_items(spark.createDataFrame(uses, "i long, m long"), spark.createDataFrame(
+        similar, "item long, other long, similarity double"), "i", "m", k=3, slice_rows=slice_rows)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("most", [1, 7, 10**6])
 def test_split_join_equals_plain_join(spark, how, most):
