@@ -318,3 +318,21 @@ def test_large_group_near_the_threshold_needs_few_pairs(spark, monkeypatch):
     assert len(set(least.values())) > 10
     assert {r["id"]: r["component_id"] for r in found} == least
     assert 10 * compared[0].count() < len(rows) * (len(rows) - 1) // 2
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch, scratch_dir):
+    """A task would hold all 32 MB at once if a batch were bounded by its number of rows alone."""
+    def noted(batches):
+        for i, batch in enumerate(batches):
+            with open(f"{scratch_dir}/{os.getpid()}-{i}", "w") as file:
+                file.write(str(batch.nbytes))
+            yield batch
+
+    plain = near_duplicates.sketches
+    monkeypatch.setattr(near_duplicates, "sketches",
+                        lambda docs, *a: plain(docs.mapInArrow(noted, "id long, text binary"), *a))
+    docs = spark.range(32, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("same word "), 100_000).alias("text"))
+    found = near_duplicates.near_duplicate_groups(docs).collect()
+    sizes = [int(open(f"{scratch_dir}/{name}").read()) for name in os.listdir(scratch_dir)]
+    assert {r["component_id"] for r in found} == {0} and len(found) == 32
+    assert sum(sizes) >= 32_000_000 and max(sizes) < 8_000_000
