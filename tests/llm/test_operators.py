@@ -276,6 +276,21 @@ def test_language_scores_equal_plain_counts_and_beat_them(spark):
     assert sum(r["score"] - r["base_score"] for r in found if r["held_out"]) > 0
 
 
+def test_context_tells_rare_words_apart(spark):
+    """Each of 4,000 equally rare words follows a word of its own; only the order of words differs between texts."""
+    draw = random.Random(6)
+    pairs = [(f"a{i}", f"b{i}") for i in range(4000)]
+    common = [f"c{i}" for i in range(1100)]
+    texts = [" ".join([*common, *(w for pair in draw.sample(pairs, 400) for w in pair)]) for _ in range(300)]
+    words = texts[0].split()[1100:]
+    swapped = " ".join([*common, *(w for a, b in zip(words[::2], [*words[3::2], words[1]], strict=True) for w in (a, b))])
+    docs = spark.createDataFrame([*enumerate(texts), (1000, swapped)], "doc_id long, text string").repartition(2)
+    scores = language_model.language_scores(docs, F.col("id") < 1000, rate=0.3)
+    found = {r["id"]: r for r in scores.where("id in (0, 1000)").collect()}
+    assert found[0]["base_score"] == pytest.approx(found[1000]["base_score"])
+    assert found[0]["score"] > found[1000]["score"] + 50
+
+
 def test_common_words_are_bounded_by_a_count(spark):
     counts = spark.createDataFrame([(b"w%d" % i, 1 + 1000 // (i + 1)) for i in range(500)], "word binary, c long")
     assert language_model.common_words(counts, 500).count() == 500
