@@ -299,6 +299,19 @@ def test_common_words_are_bounded_by_a_count(spark):
     assert language_model.common_words(counts.limit(0)).count() == 0
 
 
+def test_steps_add_up_the_changes_of_rows_that_repeat():
+    draw = np.random.default_rng(5)
+    rows = np.minimum(draw.zipf(1.3, 4096), 8192) - 1
+    values = draw.random((4096, 33), np.float32)
+    distinct, count, sums = language_model._summed(values, rows)
+    expected = np.zeros((8192, 33))
+    np.add.at(expected, rows, values)
+    assert distinct.tolist() == sorted(set(rows.tolist()))
+    assert count.tolist() == np.bincount(rows)[distinct].tolist()
+    assert np.allclose(sums, expected[distinct], rtol=1e-4)
+    assert language_model._widest(values).tolist() == values.max(axis=1).tolist()
+
+
 def test_toxic_words_and_their_compounds_score_higher(spark):
     texts = ["plain other thing", "a vilestuff thing", "a horrid other vilestuff", ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
