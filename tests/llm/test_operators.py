@@ -7,9 +7,11 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -230,6 +232,16 @@ def test_tokens_equal_the_tokenizer_and_files_hold_them(spark):
     assert [r["start"] for r in rows] == np.cumsum([0, *map(len, want[:-1])]).tolist()
 
 
+def test_reading_tokens_back_frees_the_memory_of_encoding():
+    one = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([0]), pa.array([2]), pa.array([[5, 0]], pa.list_(pa.int32()))],
+                                     names=["doc_id", "start", "n_tokens", "ids"])
+    token_files.encode(["some words"], TOKENIZER, 0)
+    assert token_files._pieces.cache_info().currsize == 1
+    found, = token_files._digested(iter([one]))
+    assert found.column(3).to_pylist() == [zlib.crc32(np.array([5, 0], "<u4").tobytes())]
+    assert token_files._pieces.cache_info().currsize == 0
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, ("the and of " if i % 4 else "der und von ") * 10, "en" if i % 4 else "de", "s") for i in range(2000)]
     docs = spark.createDataFrame(rows, DOCS)
