film_records_merge: let a film's crawls meet before they are unnested

Symptom: merging the crawls of each film shuffled about 36 times the size of the film_records table.
Evidence: every attribute row carried the whole JSON text of its crawl, to order crawls of the same time, through two shuffles: 143 MB for 12,794 crawls (4 MB of Parquet).
Fix: crawls are shuffled once, as text, and numbered and unnested where they met; films with over 10,000 crawls are still reduced to one row per attribute first, so that none fills a task.
Effect: at 1 GB of input CPU 170 -> 156 s, shuffle 1.82 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.08 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 210 -> 109 MB; at 6 GB of input CPU 538 -> 313 s, shuffle 11.40 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.47 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 772 -> 438 MB; with hot keys, at 1 GB of input CPU 193 -> 157 s, shuffle 1.82 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.08 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 210 -> 109 MB.

@@ -210,21 +210,11 @@ def attribute_values(items: DataFrame) -> DataFrame:
             .select(F.col("label").alias("attribute"), "value").distinct())
 
 
-def merge_records(parsed: DataFrame, key: str = "entity", order: str = "crawled_at",
-                  tie: str = "body") -> DataFrame:
-    """Merge all rows of each entity: the last row carrying an attribute sets it.
-
-    Rows are ordered by (order, tie). ``attr_pos`` numbers attributes by
-    (first row holding them, their position there). Returns one row per
-    (entity, attribute) with ``is_list`` and ``values`` (a string becomes a
-    one-item list). The window that numbers attributes sees one row per
-    attribute of an entity, never its raw rows.
-    """
-    rows = attribute_rows(parsed, [key, order, tie])
-    seen = F.struct(F.col(order), F.col(tie))
+def _merged(rows: DataFrame, key: str) -> DataFrame:
+    """Attributes of each ``key``, where ``_place`` orders the rows that ``attribute_rows`` unnested."""
+    seen = F.struct("_place", "attr_pos")
     agg = (rows.groupBy(key, "attribute")
-           .agg(F.max_by(F.struct("is_list", "items"), seen).alias("_last"),
-                F.min(F.struct(F.col(order), F.col(tie), F.col("attr_pos"))).alias("_first")))
+           .agg(F.max_by(F.struct("is_list", "items"), seen).alias("_last"), F.min(seen).alias("_first")))
     w = Window.partitionBy(key).orderBy("_first")
     return agg.select(key, "attribute",
                       (F.row_number().over(w) - 1).cast("int").alias("attr_pos"),
@@ -232,6 +222,31 @@ def merge_records(parsed: DataFrame, key: str = "entity", order: str = "crawled_
                       F.col("_last.items").alias("values"))
 
 
+def merge_records(parsed: DataFrame, key: str = "entity", order: str = "crawled_at",
+                  tie: str = "body", most: int = 10_000) -> DataFrame:
+    """Merge all rows of each entity: the last row carrying an attribute sets it.
+
+    Rows are ordered by (order, tie), where ``tie`` is the record's JSON text.
+    ``attr_pos`` numbers attributes by (first row holding them, their position
+    there). Returns one row per (entity, attribute) with ``is_list`` and
+    ``values`` (a string becomes a one-item list).
+
+    An entity's rows meet as text, once, and are unnested where they met. Those
+    of an entity with more than ``most`` rows are reduced to one per attribute
+    before they meet. Only the 1000 largest such entities are told apart, so
+    their table stays small; any other has less than a thousandth of all rows.
+    """
+    records = parsed.select(key, order, tie)
+    crowded = F.broadcast(records.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most)
+                          .orderBy(F.desc("_n"), key).limit(1000).select(key))
+    number = F.row_number().over(Window.partitionBy(key).orderBy(order, tie))
+    few = records.join(crowded, key, "left_anti").withColumn("_place", number)
+    many = records.join(crowded, key, "left_semi").withColumn("_place", F.struct(order, tie))
+    few, many = (_merged(attribute_rows(r.withColumn("_attrs", json_object(tie)), [key, "_place"]), key)
+                 for r in (few, many))
+    return few.unionByName(many)
+
+
 def _json_text(c: Column) -> Column:
     """A string as JSON text (quoted and escaped), non-ASCII kept literal."""
     return F.regexp_extract(F.to_json(F.array(c)), r"(?s)^\[(.*)\]$", 1)

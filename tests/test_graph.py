@@ -84,6 +84,22 @@ def test_merge_keeps_attributes_missing_from_later_crawls(spark):
                       "b": (2, False, ["x"]), "c": (3, True, ["3"])}
 
 
+def test_merge_of_odd_crawls_on_both_ways(spark):
+    # The bodies, one of them cut off, are made up for the test.
+    rows = [("E", '{"a": "1", "b": "2", "a": "3"}', 5), ("E", '{"c": "z", "a": "9"}', 5), ("E", '{"c": "z", "a": "9"}', 5),
+            ("E", '{"d": null, "b": []}', None), ("E", '{"a": "cut', 9), ("E", "{}", 9), ("E", None, 9),
+            (None, '{"a": "1"}', 1), (None, '{"b": "2", "a": "3"}', 2), ("F", "{}", 1)]
+    df = spark.createDataFrame(rows, "entity string, body string, t long").withColumn(
+        "crawled_at", F.timestamp_seconds("t"))
+    parsed, _ = g.parse_records(df)
+    for most in (10_000, 1):
+        merged = {(r["entity"], r["attribute"]): (r["attr_pos"], r["is_list"], r["values"])
+                  for r in g.merge_records(parsed, most=most).collect()}
+        assert merged == {("E", "d"): (0, False, [None]), ("E", "b"): (1, False, ["2"]), ("E", "a"): (2, False, ["9"]),
+                          ("E", "c"): (3, False, ["z"]), (None, "a"): (0, False, ["3"]), (None, "b"): (1, False, ["2"])}
+    assert g.merge_records(parsed.limit(0)).collect() == []
+
+
 def test_record_lines_round_trip_with_literal_unicode(spark):
     rows = [("电影  ", json.dumps({"name": "电影", "类型": ["a\"b", "c\\d"], "n": "é"}), 1)]
     df = spark.createDataFrame(rows, "entity string, body string, t long").withColumn(

@@ -45,3 +45,8 @@ def test_rated_genre_counts_reads_only_the_needed_columns(spark, sf_dir):
     plan = _plan(catalog.rated_genre_counts(spark, sf_dir))
     assert "ReadSchema: struct<movieId:bigint>" in plan
     assert "ReadSchema: struct<movieId:bigint,genres:string>" in plan
+
+
+def test_crawls_meet_as_text_before_they_are_unnested(spark, sf_dir):
+    plan = _plan(film_graph.film_records_merge(spark, sf_dir))
+    assert "Exchange" in plan and "Exchange" not in plan[:plan.index("Generate")]
