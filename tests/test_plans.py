@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from kiln.operators import graph
 from kiln.plans import addresses, catalog, film_graph, pages, questions, scored_sets
 
 PYTHON_NODES = re.compile(r"MapInPandas|PythonUDF|ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas")
@@ -50,3 +51,8 @@ def test_rated_genre_counts_reads_only_the_needed_columns(spark, sf_dir):
 def test_crawls_meet_as_text_before_they_are_unnested(spark, sf_dir):
     plan = _plan(film_graph.film_records_merge(spark, sf_dir))
     assert "Exchange" in plan and "Exchange" not in plan[:plan.index("Generate")]
+
+
+def test_export_lines_are_joined_where_the_crawls_met(spark, sf_dir):
+    plan = _plan(graph.record_lines(film_graph.film_records_merge(spark, sf_dir)))
+    assert "Exchange" in plan and "Exchange" not in plan[:plan.index("Generate")]
